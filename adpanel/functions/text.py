@@ -31,24 +31,22 @@ def key_upper(c) -> Column:
     return F.upper(trim_blanks(c))
 
 
+# Marker placed after each word-starting character so that ``initcap``,
+# which only starts words after a space, starts one there too.
+_WORD_MARK = "\u0001 "
+
+
 def title_case(c) -> Column:
     """Title case: a letter at the start or after a space, hyphen, slash or '('
     is upper case, every other letter lower case; other characters unchanged.
 
     ``NORTH-SIDE (ABC) ANNEX`` becomes ``North-Side (Abc) Annex``.  Spark's
-    ``initcap`` only breaks words on spaces, so the rule is written as a
-    transform over the characters of the lower-cased text.
-    """
-    chars = F.split(F.lower(as_col(c)), "")
-    return F.array_join(
-        F.transform(
-            chars,
-            lambda ch, i: F.when(
-                (i == 0) | F.get(chars, i - 1).isin(*WORD_STARTERS), F.upper(ch)
-            ).otherwise(ch),
-        ),
-        "",
-    )
+    ``initcap`` starts words only after a space, so a marker ending in a
+    space is put after every other word-starting character first and taken
+    out afterwards.  All steps are built-in string functions."""
+    starters = "".join("\\" + ch for ch in WORD_STARTERS if ch != " ")
+    marked = F.regexp_replace(F.lower(as_col(c)), f"([{starters}])", "$1" + _WORD_MARK)
+    return F.regexp_replace(F.initcap(marked), _WORD_MARK, "")
 
 
 def clean_title(c) -> Column:

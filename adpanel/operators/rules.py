@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adpanel.functions.text import key_upper
-from adpanel.operators.joins import bounded_broadcast
+from adpanel.operators.joins import MAX_BROADCAST_ROWS
 from adpanel.schema import MEASURES
 
 OVERRIDE_FIELDS = ["name", "address", "city", "state"]
@@ -42,8 +42,19 @@ DENY_VALUE_COLUMN = {
 class Rules:
     """Typed views of a correction rule table, split by kind."""
 
-    def __init__(self, rules: DataFrame):
+    def __init__(self, rules: DataFrame, max_rows: int = MAX_BROADCAST_ROWS):
         self.rules = rules
+        self.max_rows = max_rows
+
+    @cached_property
+    def _small(self) -> bool:
+        """Whether the rule table is small enough to broadcast.  Every table
+        derived here has at most as many rows as the rule table, so one
+        check covers them all."""
+        return self.rules.limit(self.max_rows + 1).count() <= self.max_rows
+
+    def _share(self, df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if self._small else df
 
     def _kind(self, kind: str) -> DataFrame:
         return self.rules.where(F.col("kind") == kind)
@@ -57,7 +68,7 @@ class Rules:
             F.when(F.col(f).isNotNull(), F.lit(1 << i)).otherwise(F.lit(0))
             for i, f in enumerate(OVERRIDE_FIELDS)
         )
-        return bounded_broadcast(
+        return self._share(
             r.select(
                 "rule_id",
                 "stage",
@@ -72,7 +83,7 @@ class Rules:
     def exclusions(self) -> DataFrame:
         """One row per exclude rule: upper-cased name key, date, threshold."""
         r = self._kind("exclude")
-        return bounded_broadcast(
+        return self._share(
             r.select(
                 "rule_id",
                 key_upper("name").alias("rule_key"),
@@ -92,13 +103,13 @@ class Rules:
             F.bool_or(F.col("adp_below").isNull()).alias("exclude_always"),
             F.max("adp_below").alias("exclude_below"),
         )
-        return bounded_broadcast(agg)
+        return self._share(agg)
 
     @cached_property
     def patches(self) -> DataFrame:
         """One row per patch rule: upper-cased name key, date, measure, value."""
         r = self._kind("patch").where(F.col("measure").isin(*MEASURES))
-        return bounded_broadcast(
+        return self._share(
             r.select(
                 "rule_id",
                 key_upper("name").alias("rule_key"),
@@ -123,7 +134,7 @@ class Rules:
         spread = per_measure.groupBy("rule_key", "pull_date").agg(
             *[F.max(F.when(F.col("measure") == m, F.col("value"))).alias(f"patch_{m}") for m in MEASURES]
         )
-        return bounded_broadcast(spread)
+        return self._share(spread)
 
     @cached_property
     def denials(self) -> DataFrame:
@@ -135,7 +146,7 @@ class Rules:
                 for field, col in DENY_VALUE_COLUMN.items()
             ]
         )
-        return bounded_broadcast(
+        return self._share(
             r.select("rule_id", "field", key_upper(value).alias("deny_value")).where(
                 F.col("deny_value").isNotNull()
             )

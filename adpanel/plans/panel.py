@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from adpanel.operators import cleaning, intervals, resolve
 from adpanel.operators.rules import Rules
 from adpanel.schema import LEVELS, STATUS
+from adpanel.session import shared_dir
 from adpanel.sources.tables import Tables
 
 SUBPOPULATION_MEASURES = ["adp"] + LEVELS + STATUS
@@ -42,11 +43,22 @@ class Panel:
     """Lazy, shared intermediate tables of one data folder."""
 
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings | None = None,
-                 lines: DataFrame | None = None):
+                 lines: DataFrame | None = None, materialize: bool = True):
         self.spark = spark
         self.tables = Tables(spark, data_dir)
         self.settings = settings or Settings()
         self._lines = lines
+        self.materialize = materialize
+
+    def _stored_once(self, df: DataFrame) -> DataFrame:
+        """Write a table that several branches of a plan read to the shared
+        checkpoint folder and read it back, so it is computed once and the
+        plans built on it stay short.  Reliable checkpoints survive the loss
+        of executors."""
+        if not self.materialize:
+            return df
+        shared_dir(self.spark)
+        return df.checkpoint(eager=True)
 
     # ---- stored lines -------------------------------------------------
     @cached_property
@@ -84,7 +96,8 @@ class Panel:
 
     @cached_property
     def codes(self) -> DataFrame:
-        return resolve.code_map(self.id_map, self.crosswalk)
+        """Raw identity -> code map; small next to the lines, stored once."""
+        return self._stored_once(resolve.code_map(self.id_map, self.crosswalk))
 
     @cached_property
     def resolved(self) -> DataFrame:
@@ -121,8 +134,8 @@ class Panel:
 
     @cached_property
     def total(self) -> DataFrame:
-        """The total interval series with diagnostics columns."""
-        return intervals.total_series(self.total_rows, "adp", diagnostics=True)
+        """The total interval series with diagnostics columns, stored once."""
+        return self._stored_once(intervals.total_series(self.total_rows, "adp", diagnostics=True))
 
     @cached_property
     def sub_rows(self) -> DataFrame:
@@ -135,11 +148,11 @@ class Panel:
 
     @cached_property
     def subpopulation(self) -> DataFrame:
-        return intervals.subpopulation_series(self.sub_rows, SUBPOPULATION_MEASURES)
+        return self._stored_once(intervals.subpopulation_series(self.sub_rows, SUBPOPULATION_MEASURES))
 
     @cached_property
     def mandatory(self) -> DataFrame:
-        return intervals.mandatory_series(self.sub_rows, ("adp", "mandatory"))
+        return self._stored_once(intervals.mandatory_series(self.sub_rows, ("adp", "mandatory")))
 
     # ---- derived anchors ----------------------------------------------
     @cached_property

@@ -16,6 +16,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
         SparkSession.builder.master(f"local[{cores}]")
         .appName("adpanel")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -29,16 +30,19 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Uses ``spark.checkpoint.dir`` when the session names one (on a cluster
-    this is shared storage every executor can reach).  Only when it is unset,
-    as in a local test session, a fresh local folder is made and set."""
-    d = spark.conf.get("spark.checkpoint.dir", None)
+    Uses the session's checkpoint folder (``spark.checkpoint.dir``); on a
+    cluster this is shared storage that every executor can reach.  Only when
+    none is set, as in a local test session, a fresh local folder is made and
+    set."""
+    sc = spark.sparkContext
+    d = sc.getCheckpointDir()
     if not d:
-        d = spark.sparkContext.getCheckpointDir() if hasattr(spark.sparkContext, "getCheckpointDir") else None
-    if not d:
-        d = tempfile.mkdtemp(prefix="adpanel-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", d)
-        spark.sparkContext.setCheckpointDir(d)
+        d = spark.conf.get("spark.checkpoint.dir", None)
+        if not d:
+            d = tempfile.mkdtemp(prefix="adpanel-ckpt-")
+            spark.conf.set("spark.checkpoint.dir", d)
+        sc.setCheckpointDir(d)
+        d = sc.getCheckpointDir() or d
     return d
 
 
