@@ -262,9 +262,15 @@ def duplicate_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform(idx.join(counts, "name", "inner"), "detloc string, name string, city string, n_occurrences bigint")
 
 
-def stale_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stale code's subpopulation row at its own last date, with operator data."""
-    p = Panel(spark, data_dir)
+STALE_SNAPSHOT_COLUMNS = (
+    "detloc string, pull_date date, adp_back double, level_a_back double, male_crim_back double, "
+    "owner string, operator string, institutional_type string"
+)
+
+
+def stale_snapshot_of(p: Panel) -> DataFrame:
+    """Each stale code's first subpopulation row at its own last date, with
+    owner and operator data."""
     stale = _stale_entities(p).where(F.col("has_history")).select("detloc")
     sub = p.subpopulation.join(stale, "detloc", "left_semi")
     first = an.first_by_lineage(
@@ -274,11 +280,12 @@ def stale_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
         ["detloc"],
     )
     out = first.join(best_operator_rows(p.tables.operators), "detloc", "left")
-    return conform(
-        out,
-        "detloc string, pull_date date, adp_back double, level_a_back double, male_crim_back double, "
-        "owner string, operator string, institutional_type string",
-    )
+    return conform(out, STALE_SNAPSHOT_COLUMNS)
+
+
+def stale_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stale code's subpopulation interval row at its own last date, with operator data."""
+    return stale_snapshot_of(Panel(spark, data_dir))
 
 
 def requested_subset(spark: SparkSession, data_dir: str) -> DataFrame:
