@@ -20,10 +20,13 @@ FAMILIES = {"levels": LEVELS, "status": STATUS, "threat": THREAT}
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per stored line.  Copies of a line share (source_file, row_idx)
-    and all values, so de-duplicating on the key keeps every distinct line.
-    The aggregation combines copies map-side before the shuffle, so a line
-    repeated many times costs no more than one copy downstream."""
-    return lines.dropDuplicates(LINEAGE)
+    and all values, so a plain ``distinct`` keeps every distinct line.  All
+    columns are grouping keys, so Spark runs a hash aggregate that combines
+    copies map-side before the shuffle (de-duplicating on the key alone would
+    carry every other column in a ``first`` buffer, which forces a sort-based
+    aggregate); a line repeated many times costs no more than one copy
+    downstream."""
+    return lines.distinct()
 
 
 def distinct_observations(lines: DataFrame) -> DataFrame:

@@ -38,7 +38,7 @@ INDEX_COLUMNS = (
 
 def stored_release_summary(spark: SparkSession, data_dir: str, late_days: int = 14) -> DataFrame:
     """Rows, files, names and load times per stored release date."""
-    s = Panel(spark, data_dir).stored
+    s = Panel.of(spark, data_dir).stored
     agg = s.groupBy("pull_date").agg(
         F.count(F.lit(1)).alias("row_count"),
         F.count_distinct("source_file").alias("file_count"),
@@ -61,7 +61,7 @@ def late_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     The per-release table has one row per release date (bounded by the
     release calendar), so the comparison of releases with each other runs
     on a broadcast copy of that small table."""
-    s = Panel(spark, data_dir).stored
+    s = Panel.of(spark, data_dir).stored
     per = s.where(F.col("pull_date").isNotNull()).groupBy("pull_date").agg(F.min("loaded_at").alias("loaded"))
     later = bounded_broadcast(per.select(F.col("pull_date").alias("l_date"), F.col("loaded").alias("l_loaded")))
     pairs = per.join(later, (later["l_date"] > per["pull_date"]) & (later["l_loaded"] < per["loaded"]), "inner")
@@ -74,7 +74,7 @@ def late_releases(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """First and last release of each facility name, and whether it is new in
     the latest release.  Names are cleaned once per distinct raw name."""
-    s = Panel(spark, data_dir).stored.where(F.col("pull_date").isNotNull())
+    s = Panel.of(spark, data_dir).stored.where(F.col("pull_date").isNotNull())
     pairs = s.select("name", "pull_date").distinct()
     names = pairs.select("name").distinct().withColumn("clean", clean_title("name"))
     titled = pairs.join(names, "name", "inner")
@@ -93,7 +93,7 @@ def first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names in the latest release seen in no earlier release after the cutoff."""
-    p = Panel(spark, data_dir)
+    p = Panel.of(spark, data_dir)
     s = p.stored.where(F.col("pull_date") > F.lit(p.settings.cutoff).cast("date"))
     latest = p.stored.agg(F.max("pull_date").alias("__latest"))
     keyed = with_scalars(s.select(key_upper("name").alias("name"), "pull_date"), latest)
@@ -119,12 +119,12 @@ def _active_entities(p: Panel) -> DataFrame:
 
 def active_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """(name, code) pairs reporting in the latest release, with a mandatory flag."""
-    return conform(_active_entities(Panel(spark, data_dir)), "name string, detloc string, has_mandatory boolean")
+    return conform(_active_entities(Panel.of(spark, data_dir)), "name string, detloc string, has_mandatory boolean")
 
 
 def single_appearance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active (name, code) pairs that appear on only one release date."""
-    p = Panel(spark, data_dir)
+    p = Panel.of(spark, data_dir)
     once = (
         p.total.groupBy("name", "detloc")
         .agg(F.count_distinct("pull_date").alias("__n"))
@@ -180,13 +180,13 @@ def build_index(p: Panel, prior: DataFrame) -> DataFrame:
 
 def entity_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published facility index, after the fixed notes entry."""
-    p = Panel(spark, data_dir)
+    p = Panel.of(spark, data_dir)
     return build_index(p, p.tables.prior_index)
 
 
 def index_additions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current index entries that the previous index did not hold."""
-    p = Panel(spark, data_dir)
+    p = Panel.of(spark, data_dir)
     prior = p.tables.prior_index
     idx = build_index(p, prior).where(F.col("detloc") != NOTES_CODE)
     idx = idx.join(prior.select("detloc").distinct(), "detloc", "left_anti")
@@ -211,7 +211,7 @@ def _stale_entities(p: Panel) -> DataFrame:
 def stale_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Previously indexed codes absent from the latest release."""
     return conform(
-        _stale_entities(Panel(spark, data_dir)),
+        _stale_entities(Panel.of(spark, data_dir)),
         "detloc string, name string, has_history boolean, last_date date",
     )
 
@@ -235,7 +235,7 @@ def _enrich(entries: DataFrame, operators: DataFrame) -> DataFrame:
 
 def enrich_operator(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index entries with owner, operator and institutional type."""
-    p = Panel(spark, data_dir)
+    p = Panel.of(spark, data_dir)
     out = _enrich(build_index(p, p.tables.prior_index), p.tables.operators)
     return conform(
         out, "detloc string, name string, owner string, operator string, institutional_type string"
@@ -244,7 +244,7 @@ def enrich_operator(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_operator(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index entries without any owner, operator or institutional type."""
-    p = Panel(spark, data_dir)
+    p = Panel.of(spark, data_dir)
     out = _enrich(build_index(p, p.tables.prior_index), p.tables.operators).where(
         (F.col("detloc") != NOTES_CODE)
         & F.col("owner").isNull()
@@ -256,7 +256,7 @@ def missing_operator(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index entries whose name is shared with another entry."""
-    p = Panel(spark, data_dir)
+    p = Panel.of(spark, data_dir)
     idx = build_index(p, p.tables.prior_index)
     counts = idx.groupBy("name").agg(F.count(F.lit(1)).alias("n_occurrences")).where(F.col("n_occurrences") > 1)
     return conform(idx.join(counts, "name", "inner"), "detloc string, name string, city string, n_occurrences bigint")
@@ -285,12 +285,12 @@ def stale_snapshot_of(p: Panel) -> DataFrame:
 
 def stale_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stale code's subpopulation interval row at its own last date, with operator data."""
-    return stale_snapshot_of(Panel(spark, data_dir))
+    return stale_snapshot_of(Panel.of(spark, data_dir))
 
 
 def requested_subset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Codes with contract documents, split into stale and current."""
-    p = Panel(spark, data_dir)
+    p = Panel.of(spark, data_dir)
     requested = parse_contract_files(p.tables.contract_files).select("detloc").distinct()
     stale = _stale_entities(p).select("detloc").withColumn("stale", F.lit(True))
     seen = p.total.select("detloc").distinct().withColumn("in_series", F.lit(True))

@@ -8,6 +8,7 @@ a lazy DataFrame.
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -39,9 +40,43 @@ class Settings:
     bound_days: int = 14
 
 
+def _folder_signature(data_dir: str) -> tuple:
+    """Names, sizes and modification times of the entries of a local data
+    folder, so a shared panel is rebuilt when an input table changes.  Paths
+    on other file systems are treated as immutable snapshots."""
+    if not os.path.isdir(data_dir):
+        return ()
+    sig = []
+    for name in sorted(os.listdir(data_dir)):
+        st = os.stat(os.path.join(data_dir, name))
+        sig.append((name, st.st_size, st.st_mtime_ns))
+    return tuple(sig)
+
+
+# Shared panels by (application, folder, folder signature).
+_SHARED: dict[tuple, "Panel"] = {}
+
+
 class Panel:
     """Lazy, shared intermediate tables of one data folder."""
 
+    @classmethod
+    def of(cls, spark: SparkSession, data_dir: str) -> "Panel":
+        """The shared panel of ``data_dir`` in this Spark application.
+
+        Every query over the same folder reads the same resolved lines and
+        interval series, stored once in the checkpoint folder, the way a
+        scheduled run builds its series once and derives every report from
+        it.  A changed local input table or a new Spark application gets a
+        fresh panel."""
+        key = (spark.sparkContext.applicationId, data_dir, _folder_signature(data_dir))
+        panel = _SHARED.get(key)
+        if panel is None:
+            for old in [k for k in _SHARED if k[:2] == key[:2]]:
+                del _SHARED[old]
+            panel = _SHARED[key] = cls(spark, data_dir)
+        return panel
+
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings | None = None,
                  lines: DataFrame | None = None, materialize: bool = True):
         self.spark = spark

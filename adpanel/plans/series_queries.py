@@ -21,7 +21,7 @@ from adpanel.schema import LEVELS, conform
 
 def category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stored line: the three breakdown totals and both consensus averages."""
-    p = Panel(spark, data_dir)
+    p = Panel.of(spark, data_dir)
     return conform(
         cleaning.with_category_totals(p.lines),
         "source_file string, row_idx int, pull_date date, adp_sec double, adp_gen double, "
@@ -31,7 +31,7 @@ def category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fiscal_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fiscal start, fiscal day and fiscal label of every release date."""
-    p = Panel(spark, data_dir)
+    p = Panel.of(spark, data_dir)
     dates = p.stored.select("pull_date").where(F.col("pull_date").isNotNull()).distinct()
     return conform(
         dates.select(
@@ -46,7 +46,7 @@ def fiscal_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored lines with repeated observations counted once, with copy counts."""
-    p = Panel(spark, data_dir)
+    p = Panel.of(spark, data_dir)
     return conform(
         cleaning.distinct_observations(p.stored),
         "source_file string, row_idx int, pull_date date, name string, city string, copies bigint",
@@ -55,7 +55,7 @@ def distinct_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exclude_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored lines that exclusion rules remove before interval estimation."""
-    p = Panel(spark, data_dir)
+    p = Panel.of(spark, data_dir)
     m = cleaning.exclusion_matches(cleaning.with_category_totals(p.lines), p.rules.exclusions)
     return conform(
         m.withColumn("adp", F.col("adp_total")),
@@ -65,7 +65,7 @@ def exclude_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def patch_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value patches applied to stored lines, with old and new values."""
-    p = Panel(spark, data_dir)
+    p = Panel.of(spark, data_dir)
     rep = cleaning.patch_report(p.lines, p.rules.patches)
     first = rep.groupBy("source_file", "row_idx", "measure").agg(
         F.min(F.struct("rule_id", "pull_date", "name", "old_value", "new_value")).alias("r")
@@ -82,7 +82,7 @@ def patch_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed identity -> candidate codes, after override and deny rules."""
-    p = Panel(spark, data_dir)
+    p = Panel.of(spark, data_dir)
     return conform(
         p.crosswalk,
         "name string, address string, city string, state string, detloc string, "
@@ -92,7 +92,7 @@ def build_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct stored line with the code(s) of its identity."""
-    p = Panel(spark, data_dir)
+    p = Panel.of(spark, data_dir)
     return conform(
         p.resolved,
         "source_file string, row_idx int, pull_date date, name string, city string, "
@@ -102,7 +102,7 @@ def resolve_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
     """The override rule that sets the code of each identity it touches."""
-    p = Panel(spark, data_dir)
+    p = Panel.of(spark, data_dir)
     return conform(
         resolve.override_winners(p.identities, p.rules.overrides),
         "name string, address string, city string, state string, rule_id bigint, "
@@ -112,7 +112,7 @@ def apply_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_denylist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crosswalk rows removed by deny rules, with the removing rule."""
-    p = Panel(spark, data_dir)
+    p = Panel.of(spark, data_dir)
     m = resolve.deny_matches(p.crosswalk_before_deny, p.rules.denials)
     return conform(
         m.select(*resolve.IDENTITY, "detloc", "rule_id", "field").distinct(),
@@ -137,7 +137,7 @@ def _identity_counts(p: Panel) -> DataFrame:
 def identity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Codes, stored rows and releases per observed identity."""
     return conform(
-        _identity_counts(Panel(spark, data_dir)),
+        _identity_counts(Panel.of(spark, data_dir)),
         "name string, address string, city string, state string, code_count bigint, "
         "row_count bigint, release_count bigint",
     )
@@ -145,7 +145,7 @@ def identity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many identities carry each number of codes."""
-    ic = _identity_counts(Panel(spark, data_dir))
+    ic = _identity_counts(Panel.of(spark, data_dir))
     return conform(
         ic.groupBy("code_count").agg(F.count(F.lit(1)).alias("identities")),
         "code_count bigint, identities bigint",
@@ -154,7 +154,7 @@ def count_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unresolved_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored lines left without a code, grouped by identity."""
-    p = Panel(spark, data_dir)
+    p = Panel.of(spark, data_dir)
     rows = p.resolved.where(F.col("detloc").isNull())
     out = rows.groupBy(*resolve.IDENTITY).agg(
         F.count(F.lit(1)).alias("row_count"),
@@ -178,12 +178,12 @@ TOTAL_COLUMNS = (
 
 def total_interval_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backward and central interval ADP of every coded line in the window."""
-    return conform(Panel(spark, data_dir).total, TOTAL_COLUMNS)
+    return conform(Panel.of(spark, data_dir).total, TOTAL_COLUMNS)
 
 
 def latest_snapshot(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Rows of the total series at ``as_of`` (default: its latest date)."""
-    t = Panel(spark, data_dir).total
+    t = Panel.of(spark, data_dir).total
     rows = an.latest_rows(t) if as_of is None else t.where(F.col("pull_date") == F.lit(as_of).cast("date"))
     return conform(
         rows,
@@ -206,7 +206,7 @@ def _reporting_gap(total: DataFrame) -> DataFrame:
 def reporting_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Interval estimates minus the reported average, absolute and as a ratio."""
     return conform(
-        _reporting_gap(Panel(spark, data_dir).total),
+        _reporting_gap(Panel.of(spark, data_dir).total),
         "detloc string, pull_date date, source_file string, row_idx int, diff_back double, "
         "diff_central double, pct_diff_back double",
     )
@@ -215,7 +215,7 @@ def reporting_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 def interval_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart interval start and end of every (code, release)."""
     return conform(
-        Panel(spark, data_dir).bounds,
+        Panel.of(spark, data_dir).bounds,
         "detloc string, pull_date date, last_date date, next_date date, fy string",
     )
 
@@ -229,13 +229,13 @@ SUB_COLUMNS = (
 
 def subpopulation_interval_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backward interval ADP of the total, four levels and four status groups."""
-    return conform(Panel(spark, data_dir).subpopulation, SUB_COLUMNS)
+    return conform(Panel.of(spark, data_dir).subpopulation, SUB_COLUMNS)
 
 
 def mandatory_interval_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backward and central interval ADP of mandatory detention and the total."""
     return conform(
-        Panel(spark, data_dir).mandatory,
+        Panel.of(spark, data_dir).mandatory,
         "detloc string, pull_date date, adp double, adp_back double, adp_central double, "
         "mandatory double, mandatory_back double, mandatory_central double",
     )
@@ -256,7 +256,7 @@ def _mandatory_split(p: Panel) -> DataFrame:
 def mandatory_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mandatory and discretionary parts of each facility's interval ADP."""
     return conform(
-        _mandatory_split(Panel(spark, data_dir)),
+        _mandatory_split(Panel.of(spark, data_dir)),
         "detloc string, pull_date date, total double, mandatory double, discretionary double, "
         "part_missing boolean, start_date date, fy string",
     )
@@ -268,14 +268,14 @@ def mandatory_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def peer_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per release, peer means of ALOS and interval ADP."""
     return conform(
-        an.peer_averages(Panel(spark, data_dir).total),
+        an.peer_averages(Panel.of(spark, data_dir).total),
         "pull_date date, na_count bigint, n_used bigint, mean_alos double, mean_adp double",
     )
 
 
 def quadrants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each facility's quadrant of stay length against size, per release."""
-    t = Panel(spark, data_dir).total
+    t = Panel.of(spark, data_dir).total
     return conform(
         an.quadrants(t, an.peer_averages(t)),
         "detloc string, pull_date date, source_file string, row_idx int, alos double, "
@@ -286,7 +286,7 @@ def quadrants(spark: SparkSession, data_dir: str) -> DataFrame:
 def release_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Interval ADP on the last two releases side by side."""
     return conform(
-        an.release_pivot(Panel(spark, data_dir).total),
+        an.release_pivot(Panel.of(spark, data_dir).total),
         "detloc string, name string, prev_value double, latest_value double",
     )
 
@@ -294,7 +294,7 @@ def release_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 def release_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facilities whose interval ADP rose markedly between the last two releases."""
     return conform(
-        an.release_movers(an.release_pivot(Panel(spark, data_dir).total)),
+        an.release_movers(an.release_pivot(Panel.of(spark, data_dir).total)),
         "detloc string, name string, prev_value double, latest_value double, change double, "
         "pct_change double",
     )
@@ -316,7 +316,7 @@ def _latest_sub_first(p: Panel) -> DataFrame:
 
 def classification_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest interval ADP by security level, rounded, zero levels left out."""
-    first = _latest_sub_first(Panel(spark, data_dir))
+    first = _latest_sub_first(Panel.of(spark, data_dir))
     rounded = first.select(
         "detloc", "pull_date", *[round_half_even(c, 0).alias(c) for c in LEVEL_LABELS]
     )
@@ -335,7 +335,7 @@ def _status_breakdown(p: Panel) -> DataFrame:
 
 def status_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest interval ADP by sex and criminal record, rounded, zeros left out."""
-    return conform(_status_breakdown(Panel(spark, data_dir)), "detloc string, group string, count double")
+    return conform(_status_breakdown(Panel.of(spark, data_dir)), "detloc string, group string, count double")
 
 
 def _marginal_totals(p: Panel) -> DataFrame:
@@ -356,14 +356,14 @@ def _marginal_totals(p: Panel) -> DataFrame:
 def marginal_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest male, female, criminal and non-criminal totals, summed then rounded."""
     return conform(
-        _marginal_totals(Panel(spark, data_dir)),
+        _marginal_totals(Panel.of(spark, data_dir)),
         "detloc string, male double, female double, criminal double, non_criminal double",
     )
 
 
 def composition_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each status group as a share of the facility's rounded total."""
-    sb = _status_breakdown(Panel(spark, data_dir))
+    sb = _status_breakdown(Panel.of(spark, data_dir))
     by_code = Window.partitionBy("detloc")
     pct = F.col("count") / F.sum("count").over(by_code) * 100
     out = sb.withColumn("percent", pct)
@@ -383,7 +383,7 @@ def composition_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suppress_small_cells(spark: SparkSession, data_dir: str, threshold: float = 15.0) -> DataFrame:
     """Latest subgroup figures, blanked for facilities below ``threshold``."""
-    first = _latest_sub_first(Panel(spark, data_dir))
+    first = _latest_sub_first(Panel.of(spark, data_dir))
     keep = F.col("adp_back") >= threshold
     subgroup = [f"{m}_back" for m in LEVELS + STATUS_GROUPS]
     out = first.select("detloc", "adp_back", *[F.when(keep, F.col(c)).alias(c) for c in subgroup])
@@ -409,7 +409,7 @@ def _latest_per_entity(p: Panel) -> DataFrame:
 def latest_per_entity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each code's last row of the total series."""
     return conform(
-        _latest_per_entity(Panel(spark, data_dir)),
+        _latest_per_entity(Panel.of(spark, data_dir)),
         "detloc string, pull_date date, source_file string, row_idx int, name string, "
         "state string, zip string, adp double, backward_adp double",
     )
@@ -418,7 +418,7 @@ def latest_per_entity(spark: SparkSession, data_dir: str) -> DataFrame:
 def scale_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Axis tops of each facility's standard, special and mandatory charts."""
     return conform(
-        an.scale_bounds(Panel(spark, data_dir).total),
+        an.scale_bounds(Panel.of(spark, data_dir).total),
         "detloc string, peak double, standard double, special double, mandatory double",
     )
 
@@ -443,7 +443,7 @@ def headline_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rounded reported and interval ADP at each facility's last date, with its
     latest mandatory count and share."""
     return conform(
-        _headline_figures(Panel(spark, data_dir)),
+        _headline_figures(Panel.of(spark, data_dir)),
         "detloc string, pull_date date, reported double, interval double, "
         "mandatory_date date, mandatory double, mandatory_share double",
     )
@@ -451,7 +451,7 @@ def headline_figures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean interval ADP, latest date, row and code counts of the total series."""
-    t = Panel(spark, data_dir).total
+    t = Panel.of(spark, data_dir).total
     return conform(
         t.agg(
             F.avg("backward_adp").alias("mean_backward_adp"),
@@ -465,12 +465,12 @@ def series_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def last_n_releases(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
     """The ``n`` most recent release dates of the total series, newest first."""
-    return conform(an.last_n_dates(Panel(spark, data_dir).total, n), "position int, pull_date date")
+    return conform(an.last_n_dates(Panel.of(spark, data_dir).total, n), "position int, pull_date date")
 
 
 def balanced_panel(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
     """Codes present on every one of the last ``n`` release dates."""
-    t = Panel(spark, data_dir).total
+    t = Panel.of(spark, data_dir).total
     dates = an.last_n_dates(t, n)
     n_dates = dates.agg(F.count(F.lit(1)).alias("__n"))
     present = t.join(F.broadcast(dates), "pull_date", "inner").groupBy("detloc").agg(
@@ -483,14 +483,14 @@ def balanced_panel(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
 
 def top_bed_days(spark: SparkSession, data_dir: str, k: int = 12) -> DataFrame:
     """The ``k`` largest cumulative person-day totals in the latest release."""
-    rows = an.latest_rows(Panel(spark, data_dir).total).where(F.col("cumulative").isNotNull())
+    rows = an.latest_rows(Panel.of(spark, data_dir).total).where(F.col("cumulative").isNotNull())
     top = an.top_k(rows, k, [F.desc("cumulative"), F.asc("detloc"), F.asc("source_file"), F.asc("row_idx")])
     return conform(top, "rank int, detloc string, name string, cumulative double")
 
 
 def top_reporting_gap(spark: SparkSession, data_dir: str, k: int = 12) -> DataFrame:
     """The ``k`` rows, any date, with the largest backward-to-reported gap ratio."""
-    rows = _reporting_gap(Panel(spark, data_dir).total).where(F.col("pct_diff_back").isNotNull())
+    rows = _reporting_gap(Panel.of(spark, data_dir).total).where(F.col("pct_diff_back").isNotNull())
     top = an.top_k(
         rows,
         k,
@@ -522,7 +522,7 @@ def _interval_chart_data(p: Panel) -> DataFrame:
 def interval_chart_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """One bar per facility and release: bounds, height, label and gap ratio."""
     return conform(
-        _interval_chart_data(Panel(spark, data_dir)),
+        _interval_chart_data(Panel.of(spark, data_dir)),
         "detloc string, pull_date date, last_date date, next_date date, height double, "
         "reported double, fy string, pct_diff_back double",
     )
@@ -538,12 +538,12 @@ def _ever_positive(p: Panel) -> DataFrame:
 
 def ever_positive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Codes that ever reported a positive mandatory figure, with the first date."""
-    return conform(_ever_positive(Panel(spark, data_dir)), "detloc string, first_date date")
+    return conform(_ever_positive(Panel.of(spark, data_dir)), "detloc string, first_date date")
 
 
 def stacked_chart_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mandatory and discretionary bar segments per facility and release."""
-    p = Panel(spark, data_dir)
+    p = Panel.of(spark, data_dir)
     ever = p.mandatory.where(F.col("mandatory_back") > 0).select("detloc").distinct()
     ms = _mandatory_split(p).join(ever, "detloc", "left_semi")
     segs = ms.select(
@@ -593,7 +593,7 @@ def _peer_position(p: Panel) -> DataFrame:
 def peer_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each facility's quadrant and peer means at its own last release."""
     return conform(
-        _peer_position(Panel(spark, data_dir)),
+        _peer_position(Panel.of(spark, data_dir)),
         "detloc string, pull_date date, quadrant string, description string, "
         "mean_alos double, mean_adp double, status string",
     )
@@ -604,7 +604,7 @@ def chart_metadata(spark: SparkSession, data_dir: str, legend: DataFrame | None
     """Per facility: chart title and subtitle with headline figures, axis tops
     and legend placement (from an optional ``legend`` table of detloc,
     x_pos, y_pos; first row per code, else the default)."""
-    p = Panel(spark, data_dir)
+    p = Panel.of(spark, data_dir)
     head = _headline_figures(p)
     lpe = _latest_per_entity(p).select("detloc", "name")
     bounds = an.scale_bounds(p.total).select("detloc", "standard", "special")
