@@ -113,7 +113,10 @@ class Panel:
     # ---- code resolution ----------------------------------------------
     @cached_property
     def id_map(self) -> DataFrame:
-        return resolve.identity_map(self.stored)
+        """Distinct raw identities with their cleaned form.  Four branches of
+        the crosswalk and the code map read it, so it is stored once instead
+        of re-aggregating the stored lines for each."""
+        return self._stored_once(resolve.identity_map(self.stored))
 
     @cached_property
     def identities(self) -> DataFrame:
@@ -127,7 +130,7 @@ class Panel:
 
     @cached_property
     def crosswalk(self) -> DataFrame:
-        return resolve.build_crosswalk(self.crosswalk_before_deny, self.rules.denials)
+        return self._stored_once(resolve.build_crosswalk(self.crosswalk_before_deny, self.rules.denials))
 
     @cached_property
     def codes(self) -> DataFrame:
@@ -136,8 +139,12 @@ class Panel:
 
     @cached_property
     def resolved(self) -> DataFrame:
-        """Distinct stored lines, one row per (line, code), cleaned identity."""
-        return resolve.attach_codes(self.lines, self.codes)
+        """Distinct stored lines, one row per (line, code), cleaned identity.
+
+        The total, subpopulation and mandatory series all start here, so the
+        de-duplicating shuffle of the stored lines and the code join run once
+        and the three series read the stored result."""
+        return self._stored_once(resolve.attach_codes(self.lines, self.codes))
 
     # ---- series inputs ------------------------------------------------
     def _in_window(self, df: DataFrame, drop_bad: bool) -> DataFrame:
