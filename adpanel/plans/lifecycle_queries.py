@@ -199,6 +199,10 @@ def index_additions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stale_entities(p: Panel) -> DataFrame:
+    return p.once("stale_entities", _build_stale_entities)
+
+
+def _build_stale_entities(p: Panel) -> DataFrame:
     prior = p.tables.prior_index.where(F.col("detloc") != NOTES_CODE)
     codes = prior.groupBy("detloc").agg(F.min("name").alias("name"))
     current = an.latest_rows(p.total).select("detloc").distinct()

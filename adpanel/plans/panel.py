@@ -84,6 +84,7 @@ class Panel:
         self.settings = settings or Settings()
         self._lines = lines
         self.materialize = materialize
+        self._derived: dict[str, DataFrame] = {}
 
     def _stored_once(self, df: DataFrame) -> DataFrame:
         """Write a table that several branches of a plan read to the shared
@@ -95,6 +96,15 @@ class Panel:
         shared_dir(self.spark)
         return df.checkpoint(eager=True)
 
+    def once(self, name: str, build) -> DataFrame:
+        """A derived table that several queries read, built by
+        ``build(panel)`` on first use and stored once per panel.  Meant for
+        tables with about one row per code (or per code and release), which
+        are cheap to store and expensive to rebuild inside every plan."""
+        if name not in self._derived:
+            self._derived[name] = self._stored_once(build(self))
+        return self._derived[name]
+
     # ---- stored lines -------------------------------------------------
     @cached_property
     def stored(self) -> DataFrame:
@@ -103,8 +113,10 @@ class Panel:
 
     @cached_property
     def lines(self) -> DataFrame:
-        """One row per distinct stored line."""
-        return cleaning.distinct_lines(self.stored)
+        """One row per distinct stored line: the clean layer every other
+        table starts from, stored once so the de-duplicating shuffle of the
+        stored history runs once per panel."""
+        return self._stored_once(cleaning.distinct_lines(self.stored))
 
     @cached_property
     def rules(self) -> Rules:

@@ -242,6 +242,10 @@ def mandatory_interval_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _mandatory_split(p: Panel) -> DataFrame:
+    return p.once("mandatory_split", _build_mandatory_split)
+
+
+def _build_mandatory_split(p: Panel) -> DataFrame:
     total_first = an.first_by_lineage(
         p.total.select("detloc", "pull_date", "source_file", "row_idx", F.col("backward_adp").alias("total")),
         ["detloc", "pull_date"],
@@ -307,6 +311,10 @@ STATUS_GROUPS = ["male_crim", "male_non_crim", "female_crim", "female_non_crim"]
 
 
 def _latest_sub_first(p: Panel) -> DataFrame:
+    return p.once("latest_sub_first", _build_latest_sub_first)
+
+
+def _build_latest_sub_first(p: Panel) -> DataFrame:
     """Each code's first subpopulation row (by lineage) at its last date."""
     last = an.last_date_rows(p.subpopulation)
     measures = ["adp"] + LEVELS + STATUS_GROUPS
@@ -399,6 +407,10 @@ def suppress_small_cells(spark: SparkSession, data_dir: str, threshold: float =
 
 
 def _latest_per_entity(p: Panel) -> DataFrame:
+    return p.once("latest_per_entity", _build_latest_per_entity)
+
+
+def _build_latest_per_entity(p: Panel) -> DataFrame:
     w = Window.partitionBy("detloc").orderBy(
         F.desc("pull_date"), F.desc_nulls_last("backward_adp"), "source_file", "row_idx"
     )
