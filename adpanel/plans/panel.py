@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpanel.operators import cleaning, intervals, resolve
+from adpanel.operators.joins import bounded_broadcast
 from adpanel.operators.rules import Rules
 from adpanel.schema import LEVELS, STATUS
 from adpanel.session import shared_dir
@@ -154,9 +155,11 @@ class Panel:
         """Distinct stored lines, one row per (line, code), cleaned identity.
 
         The total, subpopulation and mandatory series all start here, so the
-        de-duplicating shuffle of the stored lines and the code join run once
-        and the three series read the stored result."""
-        return self._stored_once(resolve.attach_codes(self.lines, self.codes))
+        code join runs once and the three series read the stored result.  The
+        code map has one row per distinct raw identity; it is broadcast after
+        a row-count check, so the lines are never shuffled for this join, and
+        joined by shuffle when it is too large."""
+        return self._stored_once(resolve.attach_codes(self.lines, bounded_broadcast(self.codes)))
 
     # ---- series inputs ------------------------------------------------
     def _in_window(self, df: DataFrame, drop_bad: bool) -> DataFrame:
