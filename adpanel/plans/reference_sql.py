@@ -327,6 +327,88 @@ SELECT detloc, pull_date, coalesce(adp, 0.0) AS adp, {_back('adp')} AS adp_back,
 FROM sub_rows {_W}"""
 
 
+_LINES = """lines AS (
+  SELECT * FROM facility_reports
+  QUALIFY row_number() OVER (PARTITION BY source_file, row_idx ORDER BY loaded_at) = 1
+)"""
+
+
+def _all_null(cols) -> str:
+    return "(" + " AND ".join(f"{c} IS NULL" for c in cols) + ")"
+
+
+# Per line: the three family totals and whether each family is wholly blank.
+_FAMILY_FLAGS = f"""{_LINES},
+flagged AS (
+  SELECT source_file, row_idx, pull_date, name, {_totals()},
+         {_all_null(LEVELS)} AS b_levels, {_all_null(STATUS)} AS b_status, {_all_null(THREAT)} AS b_threat,
+         {_all_null(MEASURES)} AS all_blank
+  FROM lines
+),
+families AS (
+  SELECT *,
+         list_filter([CASE WHEN NOT b_levels THEN adp_sec END, CASE WHEN NOT b_status THEN adp_gen END,
+                      CASE WHEN NOT b_threat THEN adp_threat END], lambda x: x IS NOT NULL) AS present,
+         list_filter([CASE WHEN b_levels THEN 'levels' END, CASE WHEN b_status THEN 'status' END,
+                      CASE WHEN b_threat THEN 'threat' END], lambda x: x IS NOT NULL) AS blank
+  FROM flagged
+)"""
+
+# Lines whose non-blank family totals disagree by more than 1.0.
+CATEGORY_AGREEMENT = f"""WITH {_FAMILY_FLAGS}
+SELECT source_file, row_idx, pull_date, name, list_max(present) - list_min(present) AS spread,
+       CAST(len(present) AS INTEGER) AS families, CAST(len(blank) AS INTEGER) AS blank_families
+FROM families WHERE len(present) >= 2 AND list_max(present) - list_min(present) > 1.0"""
+
+# Lines with at least one wholly blank breakdown family.
+BLANK_MEASURE_ROWS = f"""WITH {_FAMILY_FLAGS}
+SELECT source_file, row_idx, pull_date, name, blank AS blank_families, all_blank, adp_any, adp_total
+FROM families WHERE len(blank) > 0"""
+
+# Each cleaned facility name's first and last release over the whole history.
+FIRST_SEEN = f"""WITH named AS (
+  SELECT {_title('name')} AS name, pull_date FROM facility_reports WHERE pull_date IS NOT NULL
+)
+SELECT name, min(pull_date) AS first_date, max(pull_date) AS last_date, count(DISTINCT pull_date) AS releases,
+       min(pull_date) = (SELECT max(pull_date) FROM named) AS new_in_latest
+FROM named GROUP BY name"""
+
+# Releases first loaded after some later release was loaded.
+LATE_RELEASES = """WITH loads AS (
+  SELECT pull_date, min(loaded_at) AS loaded FROM facility_reports WHERE pull_date IS NOT NULL GROUP BY pull_date
+)
+SELECT a.pull_date, a.loaded, count(*) AS later_count,
+       CAST(floor((epoch(a.loaded) - epoch(CAST(a.pull_date AS TIMESTAMPTZ))) / 86400) AS INTEGER) AS lag_days
+FROM loads a JOIN loads b ON b.pull_date > a.pull_date AND b.loaded < a.loaded
+GROUP BY a.pull_date, a.loaded"""
+
+# Codes with more than one resolved line for one release.
+DUPLICATE_OBSERVATIONS = f"""WITH {RESOLUTION_CTES},
+coded AS (SELECT * FROM resolved WHERE detloc IS NOT NULL AND pull_date IS NOT NULL),
+counted AS (SELECT detloc, pull_date, count(*) AS rows FROM coded GROUP BY detloc, pull_date),
+contents AS (
+  SELECT DISTINCT detloc, pull_date, raw_name, raw_address, raw_city, raw_state, {", ".join(_OTHER + MEASURES)}
+  FROM coded
+),
+distinct_counted AS (SELECT detloc, pull_date, count(*) AS distinct_rows FROM contents GROUP BY detloc, pull_date)
+SELECT c.detloc, c.pull_date, c.rows, d.distinct_rows, d.distinct_rows > 1 AS conflicting
+FROM counted c JOIN distinct_counted d USING (detloc, pull_date) WHERE c.rows > 1"""
+
+# Registry addresses carrying more than one code, and whether any line reports there.
+REGISTRY_CONFLICTS = f"""WITH reg AS (
+  SELECT {_key('address')} AS address, {_key('city')} AS city, {_key('state')} AS state, detloc
+  FROM code_registry WHERE address IS NOT NULL
+), multi AS (
+  SELECT address, city, state, list_sort(list(DISTINCT detloc)) AS codes
+  FROM reg GROUP BY address, city, state HAVING count(DISTINCT detloc) > 1
+), seen AS (
+  SELECT DISTINCT {_key('address')} AS address, {_key('city')} AS city, {_key('state')} AS state FROM facility_reports
+)
+SELECT m.address, m.city, m.state, m.codes,
+       EXISTS (SELECT 1 FROM seen s WHERE s.address = m.address AND s.city = m.city AND s.state = m.state) AS reported
+FROM multi m"""
+
+
 def oracle_statements() -> dict[str, str]:
     """Query name -> reference SQL."""
     return {
@@ -347,6 +429,12 @@ def oracle_statements() -> dict[str, str]:
         "contract_listing": CONTRACT_LISTING,
         "subpopulation_interval_series": SUBPOPULATION_INTERVAL_SERIES,
         "mandatory_interval_series": MANDATORY_INTERVAL_SERIES,
+        "category_agreement": CATEGORY_AGREEMENT,
+        "blank_measure_rows": BLANK_MEASURE_ROWS,
+        "first_seen": FIRST_SEEN,
+        "late_releases": LATE_RELEASES,
+        "duplicate_observations": DUPLICATE_OBSERVATIONS,
+        "registry_conflicts": REGISTRY_CONFLICTS,
     }
 
 
