@@ -409,6 +409,98 @@ SELECT m.address, m.city, m.state, m.codes,
 FROM multi m"""
 
 
+_SUB_ROWS = f"""sub_rows AS (
+  SELECT *, adp_any AS adp FROM with_totals r
+  WHERE detloc IS NOT NULL AND pull_date > DATE '2023-09-30' AND NOT {_EXCLUDED}
+)"""
+
+_ACTIVE = """active AS (
+  SELECT DISTINCT name, detloc FROM total WHERE pull_date = (SELECT max(pull_date) FROM total) AND adp IS NOT NULL
+)"""
+
+# Name and code pairs in the latest release, with mandatory detainees or not.
+ACTIVE_ENTITIES = f"""WITH {TOTAL_CTES}, {_SUB_ROWS}, {_ACTIVE}
+SELECT a.name, a.detloc,
+       EXISTS (SELECT 1 FROM sub_rows s WHERE s.detloc = a.detloc AND s.mandatory > 0
+                 AND s.pull_date = (SELECT max(pull_date) FROM total)) AS has_mandatory
+FROM active a"""
+
+# Active name and code pairs seen on one release only.
+SINGLE_APPEARANCE = f"""WITH {TOTAL_CTES}, {_ACTIVE},
+pairs AS (SELECT name, detloc FROM total GROUP BY name, detloc HAVING count(DISTINCT pull_date) = 1)
+SELECT p.name, p.detloc FROM pairs p JOIN active a ON p.name = a.name AND p.detloc = a.detloc"""
+
+# Codes with a positive mandatory figure, and the first date of one.
+EVER_POSITIVE = f"""WITH {_sub_rows_ctes()}
+SELECT detloc, min(pull_date) AS first_date FROM sub_rows WHERE mandatory > 0 GROUP BY detloc"""
+
+_LAST_TWO = """last_two AS (
+  SELECT pull_date, row_number() OVER (ORDER BY pull_date DESC) AS k FROM (SELECT DISTINCT pull_date FROM total)
+  QUALIFY k <= 2
+)"""
+
+# Codes present on both of the last two release dates.
+BALANCED_PANEL = f"""WITH {TOTAL_CTES}, {_LAST_TWO}
+SELECT detloc FROM total WHERE pull_date IN (SELECT pull_date FROM last_two)
+GROUP BY detloc HAVING count(DISTINCT pull_date) = (SELECT count(*) FROM last_two)"""
+
+_PIVOT = f"""{_LAST_TWO},
+summed AS (
+  SELECT detloc, name, pull_date, sum(coalesce(backward_adp, 0.0)) AS v FROM total
+  WHERE pull_date IN (SELECT pull_date FROM last_two) GROUP BY detloc, name, pull_date
+),
+pivoted AS (
+  SELECT detloc, name,
+         max(v) FILTER (WHERE pull_date = (SELECT pull_date FROM last_two WHERE k = 2)) AS prev_value,
+         max(v) FILTER (WHERE pull_date = (SELECT pull_date FROM last_two WHERE k = 1)) AS latest_value
+  FROM summed GROUP BY detloc, name HAVING count(*) = 2
+)"""
+
+# Interval population of each code and name on the last two releases.
+RELEASE_PIVOT = f"""WITH {TOTAL_CTES}, {_PIVOT}
+SELECT detloc, name, prev_value, latest_value FROM pivoted"""
+
+# Rises of more than 50 and more than 5 percent between the last two releases.
+RELEASE_MOVERS = f"""WITH {TOTAL_CTES}, {_PIVOT}
+SELECT detloc, name, prev_value, latest_value, latest_value - prev_value AS change,
+       CASE WHEN prev_value = 0 THEN NULL ELSE (latest_value - prev_value) / prev_value * 100 END AS pct_change
+FROM pivoted
+WHERE latest_value - prev_value > 50
+  AND CASE WHEN prev_value = 0 THEN NULL ELSE (latest_value - prev_value) / prev_value * 100 END > 5"""
+
+_IDENTITY_COUNTS = """per_identity AS (
+  SELECT name, address, city, state, count(DISTINCT detloc) AS code_count FROM crosswalk
+  GROUP BY name, address, city, state
+),
+stored_rows AS (
+  SELECT i.name, i.address, i.city, i.state, count(*) AS row_count, count(DISTINCT f.pull_date) AS release_count
+  FROM facility_reports f JOIN ids i
+    ON f.name IS NOT DISTINCT FROM i.raw_name AND f.address IS NOT DISTINCT FROM i.raw_address
+   AND f.city IS NOT DISTINCT FROM i.raw_city AND f.state IS NOT DISTINCT FROM i.raw_state
+  GROUP BY i.name, i.address, i.city, i.state
+),
+identity_counts AS (
+  SELECT c.name, c.address, c.city, c.state, c.code_count, coalesce(r.row_count, 0) AS row_count,
+         coalesce(r.release_count, 0) AS release_count
+  FROM per_identity c LEFT JOIN stored_rows r
+    ON c.name IS NOT DISTINCT FROM r.name AND c.address IS NOT DISTINCT FROM r.address
+   AND c.city IS NOT DISTINCT FROM r.city AND c.state IS NOT DISTINCT FROM r.state
+)"""
+
+# Codes, stored rows and releases per observed identity.
+IDENTITY_COUNTS = f"""WITH {RESOLUTION_CTES}, {_IDENTITY_COUNTS}
+SELECT * FROM identity_counts"""
+
+# How many identities carry each number of codes.
+COUNT_HISTOGRAM = f"""WITH {RESOLUTION_CTES}, {_IDENTITY_COUNTS}
+SELECT code_count, count(*) AS identities FROM identity_counts GROUP BY code_count"""
+
+# Lines left without a code, per cleaned identity.
+UNRESOLVED_CODES = f"""WITH {RESOLUTION_CTES}
+SELECT name, address, city, state, count(*) AS row_count, min(pull_date) AS first_date, max(pull_date) AS last_date
+FROM resolved WHERE detloc IS NULL GROUP BY name, address, city, state"""
+
+
 def oracle_statements() -> dict[str, str]:
     """Query name -> reference SQL."""
     return {
@@ -435,6 +527,15 @@ def oracle_statements() -> dict[str, str]:
         "late_releases": LATE_RELEASES,
         "duplicate_observations": DUPLICATE_OBSERVATIONS,
         "registry_conflicts": REGISTRY_CONFLICTS,
+        "active_entities": ACTIVE_ENTITIES,
+        "single_appearance": SINGLE_APPEARANCE,
+        "ever_positive": EVER_POSITIVE,
+        "balanced_panel": BALANCED_PANEL,
+        "release_pivot": RELEASE_PIVOT,
+        "release_movers": RELEASE_MOVERS,
+        "identity_counts": IDENTITY_COUNTS,
+        "count_histogram": COUNT_HISTOGRAM,
+        "unresolved_codes": UNRESOLVED_CODES,
     }
 
 

@@ -31,14 +31,19 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Uses the session's checkpoint folder (``spark.checkpoint.dir``); on a
-    cluster this is shared storage that every executor can reach.  Only when
-    none is set, as in a local test session, a fresh local folder is made and
-    set."""
+    cluster this is shared storage that every executor can reach, and a
+    cluster session without one is an error.  Only a local session without
+    one, as in tests, gets a fresh local folder."""
     sc = spark.sparkContext
     d = sc.getCheckpointDir()
     if not d:
         d = spark.conf.get("spark.checkpoint.dir", None)
         if not d:
+            if not sc.master.startswith("local"):
+                raise RuntimeError(
+                    "spark.checkpoint.dir is not set; name a folder on shared storage that every "
+                    "executor can reach"
+                )
             d = tempfile.mkdtemp(prefix="adpanel-ckpt-")
             spark.conf.set("spark.checkpoint.dir", d)
         sc.setCheckpointDir(d)
