@@ -501,6 +501,98 @@ SELECT name, address, city, state, count(*) AS row_count, min(pull_date) AS firs
 FROM resolved WHERE detloc IS NULL GROUP BY name, address, city, state"""
 
 
+# Stored rows equal in all but lineage and load time, kept once with their copy count.
+DISTINCT_OBSERVATIONS = f"""SELECT source_file, row_idx, pull_date, name, city, copies FROM (
+  SELECT *, count(*) OVER g AS copies,
+         row_number() OVER (g ORDER BY source_file, row_idx, loaded_at) AS rn
+  FROM facility_reports
+  WINDOW g AS (PARTITION BY {", ".join(["pull_date"] + DESCRIPTIVE + MEASURES)})
+) WHERE rn = 1"""
+
+# Distinct lines that an exclude rule names, with the least matching rule.
+EXCLUDE_OBSERVATIONS = f"""WITH {_LINES},
+t AS (SELECT source_file, row_idx, pull_date, name, {_totals()} FROM lines)
+SELECT t.source_file, t.row_idx, t.pull_date, t.name, min(x.rule_id) AS rule_id, t.adp_total AS adp
+FROM t JOIN correction_rules x
+  ON x.kind = 'exclude' AND {_key('x.name')} = {_key('t.name')} AND x.pull_date = t.pull_date
+ AND (x.adp_below IS NULL OR t.adp_total < x.adp_below)
+GROUP BY t.source_file, t.row_idx, t.pull_date, t.name, t.adp_total"""
+
+_STORED_VALUE = "CASE p.measure " + " ".join(f"WHEN '{m}' THEN l.{m}" for m in MEASURES) + " END"
+
+# Patched measures of distinct lines: stored and new value, least rule per measure.
+PATCH_VALUES = f"""WITH {_LINES}
+SELECT l.source_file, l.row_idx, l.pull_date, l.name, p.measure,
+       arg_min({_STORED_VALUE}, p.rule_id) AS old_value, arg_min(p.value, p.rule_id) AS new_value
+FROM lines l JOIN correction_rules p
+  ON p.kind = 'patch' AND {_key('p.name')} = {_key('l.name')} AND p.pull_date = l.pull_date
+WHERE p.measure IN ({", ".join(f"'{m}'" for m in MEASURES)})
+GROUP BY l.source_file, l.row_idx, l.pull_date, l.name, p.measure"""
+
+# Each code's last row of the total series.
+LATEST_PER_ENTITY = f"""WITH {TOTAL_CTES}
+SELECT detloc, pull_date, source_file, row_idx, name, state, zip, adp, backward_adp FROM total
+QUALIFY row_number() OVER (PARTITION BY detloc
+                           ORDER BY pull_date DESC, backward_adp DESC NULLS LAST, source_file, row_idx) = 1"""
+
+# The twelve rows whose backward estimate most exceeds the reported average.
+TOP_REPORTING_GAP = f"""WITH {TOTAL_CTES},
+gaps AS (
+  SELECT detloc, pull_date, source_file, row_idx,
+         CASE WHEN adp = 0 THEN NULL ELSE (backward_adp - adp) / adp END AS pct_diff_back
+  FROM total
+)
+SELECT CAST(row_number() OVER (ORDER BY pct_diff_back DESC, detloc, pull_date, source_file, row_idx) AS INTEGER)
+         AS rank, detloc, pull_date, pct_diff_back
+FROM gaps WHERE pct_diff_back IS NOT NULL
+ORDER BY rank LIMIT 12"""
+
+# One-row summary of the total series.
+SERIES_SUMMARY = f"""WITH {TOTAL_CTES}
+SELECT avg(backward_adp) AS mean_backward_adp, max(pull_date) AS latest_date, count(*) AS row_count,
+       count(DISTINCT detloc) AS code_count
+FROM total"""
+
+# Previously indexed codes absent from the latest release.
+STALE_ENTITIES = f"""WITH {TOTAL_CTES},
+prior AS (SELECT detloc, min(name) AS name FROM prior_index WHERE detloc <> 'NOTES' GROUP BY detloc),
+current_codes AS (SELECT DISTINCT detloc FROM total WHERE pull_date = (SELECT max(pull_date) FROM total)),
+history AS (SELECT detloc, max(pull_date) AS last_date FROM total GROUP BY detloc)
+SELECT p.detloc, p.name, h.last_date IS NOT NULL AS has_history, h.last_date
+FROM prior p LEFT JOIN history h ON p.detloc = h.detloc
+WHERE p.detloc NOT IN (SELECT detloc FROM current_codes)"""
+
+# Each code's first subpopulation row (by lineage) at its last date.
+_LATEST_SUB = f"""{_sub_rows_ctes()},
+sub AS (
+  SELECT detloc, pull_date, source_file, row_idx, {", ".join(f"{_back(m)} AS {m}_back" for m in LEVELS + STATUS)}
+  FROM sub_rows {_W}
+),
+latest_sub AS (
+  SELECT * FROM sub
+  QUALIFY row_number() OVER (PARTITION BY detloc ORDER BY pull_date DESC, source_file, row_idx) = 1
+)"""
+
+# Latest interval population per security level, rounded, zero levels left out.
+CLASSIFICATION_BREAKDOWN = f"""WITH {_LATEST_SUB},
+levels AS (
+  {" UNION ALL ".join(
+      f"SELECT detloc, pull_date, '{chr(65 + i)}' AS level, {i + 1} AS ordinal, "
+      f"CAST(round_even({m}_back, 0) AS DOUBLE) AS count FROM latest_sub"
+      for i, m in enumerate(LEVELS))}
+)
+SELECT detloc, pull_date, level, CAST(ordinal AS INTEGER) AS ordinal, count FROM levels WHERE count > 0"""
+
+# Latest male, female, criminal and non-criminal totals, summed before rounding.
+MARGINAL_TOTALS = f"""WITH {_LATEST_SUB}
+SELECT detloc,
+       CAST(round_even(male_crim_back + male_non_crim_back, 0) AS DOUBLE) AS male,
+       CAST(round_even(female_crim_back + female_non_crim_back, 0) AS DOUBLE) AS female,
+       CAST(round_even(male_crim_back + female_crim_back, 0) AS DOUBLE) AS criminal,
+       CAST(round_even(male_non_crim_back + female_non_crim_back, 0) AS DOUBLE) AS non_criminal
+FROM latest_sub"""
+
+
 def oracle_statements() -> dict[str, str]:
     """Query name -> reference SQL."""
     return {
@@ -536,6 +628,15 @@ def oracle_statements() -> dict[str, str]:
         "identity_counts": IDENTITY_COUNTS,
         "count_histogram": COUNT_HISTOGRAM,
         "unresolved_codes": UNRESOLVED_CODES,
+        "distinct_observations": DISTINCT_OBSERVATIONS,
+        "exclude_observations": EXCLUDE_OBSERVATIONS,
+        "patch_values": PATCH_VALUES,
+        "latest_per_entity": LATEST_PER_ENTITY,
+        "top_reporting_gap": TOP_REPORTING_GAP,
+        "series_summary": SERIES_SUMMARY,
+        "stale_entities": STALE_ENTITIES,
+        "classification_breakdown": CLASSIFICATION_BREAKDOWN,
+        "marginal_totals": MARGINAL_TOTALS,
     }
 
 
