@@ -593,6 +593,80 @@ SELECT detloc,
 FROM latest_sub"""
 
 
+_PREV_FISCAL_START = _FISCAL_START.replace("pull_date", "prev_date")
+_FY = ("'FY' || CAST(CAST(year(pull_date) AS INTEGER) + CASE WHEN month(pull_date) >= 10 THEN 1 ELSE 0 END - 2000 "
+       "AS VARCHAR)")
+
+# Total-series rows that fell back to the reported average, with the first reason that applies.
+INTERVAL_IRREGULARITIES = f"""WITH {TOTAL_CTES},
+reasons AS (
+  SELECT *, CASE WHEN rate > 1e-9 THEN NULL
+                 WHEN prev_date IS NULL THEN 'first_row'
+                 WHEN prev_date = pull_date THEN 'same_date'
+                 WHEN cumulative IS NULL OR prev_cum IS NULL THEN 'missing_value'
+                 WHEN {_FISCAL_START} <> {_PREV_FISCAL_START} THEN 'fiscal_reset'
+                 WHEN abs(rate) <= 1e-9 THEN 'zero_flow'
+                 ELSE 'negative_flow' END AS reason
+  FROM total
+)
+SELECT detloc, pull_date, source_file, row_idx, adp, backward_adp, reason FROM reasons WHERE reason IS NOT NULL"""
+
+# Rates computed across a fiscal-year start.
+MISSED_FISCAL_RESET = f"""WITH {TOTAL_CTES}
+SELECT detloc, pull_date, source_file, row_idx, prev_date, backward_adp FROM total
+WHERE prev_date IS NOT NULL AND {_FISCAL_START} <> {_PREV_FISCAL_START} AND rate > 1e-9"""
+
+_BOUNDS = """dated AS (SELECT DISTINCT detloc, pull_date FROM total),
+bounds AS (
+  SELECT detloc, pull_date,
+         CASE WHEN pull_date = DATE '2023-10-10' THEN DATE '2023-10-01'
+              ELSE coalesce(lag(pull_date) OVER w, CAST(pull_date - INTERVAL 14 DAY AS DATE)) END AS last_date,
+         CASE WHEN pull_date = DATE '2025-07-21' THEN DATE '2025-08-05'
+              ELSE coalesce(lead(pull_date) OVER w,
+                            CAST((SELECT max(pull_date) FROM total) + INTERVAL 14 DAY AS DATE)) END AS next_date,
+         """ + _FY + """ AS fy
+  FROM dated WINDOW w AS (PARTITION BY detloc ORDER BY pull_date)
+)"""
+
+# Chart interval of every code and release date.
+INTERVAL_BOUNDS = f"""WITH {TOTAL_CTES}, {_BOUNDS}
+SELECT detloc, pull_date, last_date, next_date, fy FROM bounds"""
+
+# Latest interval population per sex-by-criminality group, summed then rounded.
+STATUS_BREAKDOWN = f"""WITH {_LATEST_SUB},
+last_rows AS (SELECT * FROM sub QUALIFY pull_date = max(pull_date) OVER (PARTITION BY detloc)),
+sums AS (SELECT detloc, {", ".join(f"sum({m}_back) AS {m}" for m in STATUS)} FROM last_rows GROUP BY detloc),
+groups AS (
+  {" UNION ALL ".join(f"SELECT detloc, '{m}' AS grp, CAST(round_even({m}, 0) AS DOUBLE) AS count FROM sums"
+                      for m in STATUS)}
+)
+SELECT detloc, grp AS "group", count FROM groups WHERE count > 0"""
+
+# Interval population split into mandatory and discretionary parts.
+MANDATORY_SPLIT = f"""WITH {TOTAL_CTES}, {_SUB_ROWS},
+mand AS (SELECT detloc, pull_date, source_file, row_idx, {_back('mandatory')} AS part
+         FROM (SELECT *, {_FISCAL_DAY} AS fiscal_year_day FROM sub_rows) {_W}),
+mand_first AS (
+  SELECT detloc, pull_date, part FROM mand
+  QUALIFY row_number() OVER (PARTITION BY detloc, pull_date ORDER BY source_file, row_idx) = 1
+),
+total_first AS (
+  SELECT detloc, pull_date, backward_adp AS total FROM total
+  QUALIFY row_number() OVER (PARTITION BY detloc, pull_date ORDER BY source_file, row_idx) = 1
+),
+{_BOUNDS},
+split AS (
+  SELECT t.detloc, t.pull_date, t.total,
+         CASE WHEN m.part IS NULL OR m.part > t.total THEN t.total ELSE m.part END AS mandatory,
+         m.part IS NULL AS part_missing
+  FROM total_first t LEFT JOIN mand_first m ON t.detloc = m.detloc AND t.pull_date = m.pull_date
+  WHERE t.total > 0
+)
+SELECT s.detloc, s.pull_date, s.total, s.mandatory, s.total - s.mandatory AS discretionary, s.part_missing,
+       b.last_date AS start_date, b.fy
+FROM split s JOIN bounds b ON s.detloc = b.detloc AND s.pull_date = b.pull_date"""
+
+
 def oracle_statements() -> dict[str, str]:
     """Query name -> reference SQL."""
     return {
@@ -637,6 +711,11 @@ def oracle_statements() -> dict[str, str]:
         "stale_entities": STALE_ENTITIES,
         "classification_breakdown": CLASSIFICATION_BREAKDOWN,
         "marginal_totals": MARGINAL_TOTALS,
+        "interval_irregularities": INTERVAL_IRREGULARITIES,
+        "missed_fiscal_reset": MISSED_FISCAL_RESET,
+        "interval_bounds": INTERVAL_BOUNDS,
+        "status_breakdown": STATUS_BREAKDOWN,
+        "mandatory_split": MANDATORY_SPLIT,
     }
 
 
