@@ -565,7 +565,8 @@ WHERE p.detloc NOT IN (SELECT detloc FROM current_codes)"""
 # Each code's first subpopulation row (by lineage) at its last date.
 _LATEST_SUB = f"""{_sub_rows_ctes()},
 sub AS (
-  SELECT detloc, pull_date, source_file, row_idx, {", ".join(f"{_back(m)} AS {m}_back" for m in LEVELS + STATUS)}
+  SELECT detloc, pull_date, source_file, row_idx,
+         {", ".join(f"{_back(m)} AS {m}_back" for m in ["adp"] + LEVELS + STATUS)}
   FROM sub_rows {_W}
 ),
 latest_sub AS (
@@ -667,6 +668,63 @@ SELECT s.detloc, s.pull_date, s.total, s.mandatory, s.total - s.mandatory AS dis
 FROM split s JOIN bounds b ON s.detloc = b.detloc AND s.pull_date = b.pull_date"""
 
 
+# Rounded reported and interval population at each code's last date, with its latest mandatory share.
+HEADLINE_FIGURES = f"""WITH split AS ({MANDATORY_SPLIT}),
+latest AS ({LATEST_PER_ENTITY}),
+last_split AS (SELECT * FROM split QUALIFY pull_date = max(pull_date) OVER (PARTITION BY detloc))
+SELECT l.detloc, l.pull_date, CAST(round_even(l.adp, 0) AS DOUBLE) AS reported,
+       CAST(round_even(l.backward_adp, 0) AS DOUBLE) AS interval, m.pull_date AS mandatory_date,
+       CAST(round_even(m.mandatory, 0) AS DOUBLE) AS mandatory,
+       CAST(round_even(m.mandatory / m.total * 100, 1) AS DOUBLE) AS mandatory_share
+FROM latest l LEFT JOIN last_split m ON l.detloc = m.detloc"""
+
+# Each latest sex-by-criminality group as a share of the facility's rounded total.
+COMPOSITION_SHARES = f"""WITH groups AS ({STATUS_BREAKDOWN}),
+shares AS (SELECT *, count / sum(count) OVER (PARTITION BY detloc) * 100 AS percent FROM groups)
+SELECT detloc, "group", count, percent, CASE WHEN percent > 10 THEN 'inside' ELSE 'outside' END AS position,
+       printf('%.1f%%', round_even(percent, 1)) AS label,
+       CAST(row_number() OVER (PARTITION BY detloc ORDER BY count DESC, "group") AS INTEGER) AS rank
+FROM shares"""
+
+# Subgroup figures blanked where the facility's interval population is below 15.
+SUPPRESS_SMALL_CELLS = f"""WITH {_LATEST_SUB}
+SELECT detloc, adp_back,
+       {", ".join(f"CASE WHEN adp_back >= 15 THEN {m}_back END AS {m}_back" for m in LEVELS + STATUS)}
+FROM latest_sub"""
+
+# A code for every location name: the registry's, else the operator table's.
+FALLBACK_LOOKUP = f"""WITH places AS (SELECT DISTINCT {_key('name')} AS name, {_key('city')} AS city FROM locations),
+registry_codes AS (SELECT {_key('name')} AS name, min(detloc) AS detloc FROM code_registry GROUP BY 1),
+operator_codes AS (SELECT {_key('name')} AS name, min(detloc) AS detloc FROM operators GROUP BY 1)
+SELECT p.name, p.city, coalesce(r.detloc, o.detloc) AS detloc,
+       CASE WHEN r.detloc IS NOT NULL THEN 'registry' WHEN o.detloc IS NOT NULL THEN 'operators' END AS source
+FROM places p LEFT JOIN registry_codes r ON p.name = r.name LEFT JOIN operator_codes o ON p.name = o.name"""
+
+_LATEST_KEYED = f"""latest AS (
+  SELECT * FROM total
+  QUALIFY row_number() OVER (PARTITION BY detloc
+                             ORDER BY pull_date DESC, backward_adp DESC NULLS LAST, source_file, row_idx) = 1
+),
+keyed AS (SELECT detloc, name, raw_city, {_key('name')} AS kn, {_key('raw_city')} AS kc FROM latest)"""
+
+# Current names shared by facilities in different cities, and the code of each pair.
+RESOLVE_HOMONYMS = f"""WITH {TOTAL_CTES}, {_LATEST_KEYED},
+homonyms AS (SELECT kn FROM keyed GROUP BY kn HAVING count(DISTINCT kc) > 1)
+SELECT kn AS name, kc AS city, min(detloc) AS detloc, count(DISTINCT detloc) AS codes
+FROM keyed WHERE kn IN (SELECT kn FROM homonyms) GROUP BY kn, kc"""
+
+# Coordinates of each current facility, matched by name and, for shared names, by city.
+ATTACH_COORDINATES = f"""WITH {TOTAL_CTES}, {_LATEST_KEYED},
+places AS (SELECT {_key('name')} AS kn, {_key('city')} AS kc, latitude, longitude FROM locations),
+shared AS (SELECT kn FROM places GROUP BY kn HAVING count(DISTINCT kc) > 1),
+matched AS (
+  SELECT k.detloc, k.name, k.raw_city AS city, p.latitude, p.longitude FROM keyed k JOIN places p
+    ON k.kn = p.kn AND (k.kn NOT IN (SELECT kn FROM shared) OR k.kc = p.kc)
+  QUALIFY row_number() OVER (PARTITION BY k.detloc ORDER BY p.latitude NULLS LAST, p.longitude NULLS LAST) = 1
+)
+SELECT detloc, name, city, latitude, longitude FROM matched WHERE latitude IS NOT NULL"""
+
+
 def oracle_statements() -> dict[str, str]:
     """Query name -> reference SQL."""
     return {
@@ -716,6 +774,12 @@ def oracle_statements() -> dict[str, str]:
         "interval_bounds": INTERVAL_BOUNDS,
         "status_breakdown": STATUS_BREAKDOWN,
         "mandatory_split": MANDATORY_SPLIT,
+        "headline_figures": HEADLINE_FIGURES,
+        "composition_shares": COMPOSITION_SHARES,
+        "suppress_small_cells": SUPPRESS_SMALL_CELLS,
+        "fallback_lookup": FALLBACK_LOOKUP,
+        "resolve_homonyms": RESOLVE_HOMONYMS,
+        "attach_coordinates": ATTACH_COORDINATES,
     }
 
 
