@@ -714,16 +714,75 @@ SELECT kn AS name, kc AS city, min(detloc) AS detloc, count(DISTINCT detloc) AS
 FROM keyed WHERE kn IN (SELECT kn FROM homonyms) GROUP BY kn, kc"""
 
 # Coordinates of each current facility, matched by name and, for shared names, by city.
-ATTACH_COORDINATES = f"""WITH {TOTAL_CTES}, {_LATEST_KEYED},
+_COORD_CTES = f"""{TOTAL_CTES}, {_LATEST_KEYED},
 places AS (SELECT {_key('name')} AS kn, {_key('city')} AS kc, latitude, longitude FROM locations),
 shared AS (SELECT kn FROM places GROUP BY kn HAVING count(DISTINCT kc) > 1),
 matched AS (
   SELECT k.detloc, k.name, k.raw_city AS city, p.latitude, p.longitude FROM keyed k JOIN places p
     ON k.kn = p.kn AND (k.kn NOT IN (SELECT kn FROM shared) OR k.kc = p.kc)
   QUALIFY row_number() OVER (PARTITION BY k.detloc ORDER BY p.latitude NULLS LAST, p.longitude NULLS LAST) = 1
-)
+)"""
+
+ATTACH_COORDINATES = f"""WITH {_COORD_CTES}
 SELECT detloc, name, city, latitude, longitude FROM matched WHERE latitude IS NOT NULL"""
 
+# Current facilities that receive no coordinates, and why.
+MISSING_COORDINATES = f"""WITH {_COORD_CTES}
+SELECT l.detloc, l.name, CASE WHEN m.detloc IS NULL THEN 'no_location' ELSE 'no_latitude' END AS reason
+FROM latest l LEFT JOIN matched m ON l.detloc = m.detloc
+WHERE m.detloc IS NULL OR m.latitude IS NULL"""
+
+# The published facility index, after its fixed notes entry.
+ENTITY_INDEX = f"""WITH {TOTAL_CTES},
+latest AS (
+  SELECT * FROM total
+  QUALIFY row_number() OVER (PARTITION BY detloc
+                             ORDER BY pull_date DESC, backward_adp DESC NULLS LAST, source_file, row_idx) = 1
+),
+entries AS (
+  SELECT 1 AS part, upper(name) AS name, city, state, zip, detloc,
+         replace(replace(upper(name), '/', '-'), ' ', '_') || '.html' AS filename,
+         strftime(pull_date, '%Y-%m-%d') AS latest_update,
+         CAST(round_even(backward_adp, 0) AS BIGINT) AS current_interval_adp
+  FROM latest
+  WHERE backward_adp IS NOT NULL
+    AND (detloc IN (SELECT detloc FROM prior_index WHERE detloc <> 'NOTES')
+         OR pull_date = (SELECT max(pull_date) FROM total))
+  UNION ALL
+  SELECT 0, '1 - NOTES ON DATA PROCESSING', 'Notes', 'US', '00000', 'NOTES', 'notes.html', NULL, NULL
+)
+SELECT CAST(row_number() OVER (ORDER BY part, name, detloc) - 1 AS INTEGER) AS position,
+       name, city, state, zip, detloc, filename, latest_update, current_interval_adp
+FROM entries"""
+
+_ENRICHED = f"""idx AS ({ENTITY_INDEX}),
+best_operator AS (
+  SELECT detloc, owner, operator, institutional_type FROM operators
+  QUALIFY row_number() OVER (
+    PARTITION BY detloc
+    ORDER BY CAST(owner IS NULL AS INTEGER) + CAST(operator IS NULL AS INTEGER)
+               + CAST(institutional_type IS NULL AS INTEGER),
+             owner NULLS LAST, operator NULLS LAST, institutional_type NULLS LAST) = 1
+),
+enriched AS (
+  SELECT i.detloc, i.name, o.owner, o.operator, o.institutional_type
+  FROM idx i LEFT JOIN best_operator o ON i.detloc = o.detloc
+)"""
+
+# Index entries with owner, operator and institutional type.
+ENRICH_OPERATOR = f"""WITH {_ENRICHED}
+SELECT * FROM enriched"""
+
+# Index entries with no owner, operator or institutional type.
+MISSING_OPERATOR = f"""WITH {_ENRICHED}
+SELECT detloc, name FROM enriched
+WHERE detloc <> 'NOTES' AND owner IS NULL AND operator IS NULL AND institutional_type IS NULL"""
+
+# Index entries whose name another entry shares.
+DUPLICATE_NAMES = f"""WITH idx AS ({ENTITY_INDEX})
+SELECT detloc, name, city, count(*) OVER (PARTITION BY name) AS n_occurrences FROM idx
+QUALIFY n_occurrences > 1"""
+
 
 def oracle_statements() -> dict[str, str]:
     """Query name -> reference SQL."""
@@ -780,6 +839,11 @@ def oracle_statements() -> dict[str, str]:
         "fallback_lookup": FALLBACK_LOOKUP,
         "resolve_homonyms": RESOLVE_HOMONYMS,
         "attach_coordinates": ATTACH_COORDINATES,
+        "missing_coordinates": MISSING_COORDINATES,
+        "entity_index": ENTITY_INDEX,
+        "enrich_operator": ENRICH_OPERATOR,
+        "missing_operator": MISSING_OPERATOR,
+        "duplicate_names": DUPLICATE_NAMES,
     }
 
 
