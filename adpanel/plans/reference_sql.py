@@ -784,6 +784,48 @@ SELECT detloc, name, city, count(*) OVER (PARTITION BY name) AS n_occurrences FR
 QUALIFY n_occurrences > 1"""
 
 
+# Index entries new since the previous index.
+INDEX_ADDITIONS = f"""WITH idx AS ({ENTITY_INDEX})
+SELECT detloc, name, city, state, latest_update, current_interval_adp FROM idx
+WHERE detloc <> 'NOTES' AND detloc NOT IN (SELECT detloc FROM prior_index)
+  AND latest_update = (WITH {TOTAL_CTES} SELECT strftime(max(pull_date), '%Y-%m-%d') FROM total)"""
+
+# One bar per code and release: bounds, height, reported average, fiscal label and gap ratio.
+INTERVAL_CHART_DATA = f"""WITH {TOTAL_CTES}, {_BOUNDS},
+first_rows AS (
+  SELECT * FROM total
+  QUALIFY row_number() OVER (PARTITION BY detloc, pull_date ORDER BY source_file, row_idx) = 1
+)
+SELECT b.detloc, b.pull_date, b.last_date, b.next_date, coalesce(f.backward_adp, 0.0) AS height,
+       coalesce(f.adp, 0.0) AS reported, b.fy,
+       CASE WHEN f.adp = 0 THEN NULL ELSE (f.backward_adp - f.adp) / f.adp END AS pct_diff_back
+FROM bounds b JOIN first_rows f ON b.detloc = f.detloc AND b.pull_date = f.pull_date
+WHERE f.adp IS NOT NULL"""
+
+# The override rule that sets the code of each identity it touches.
+APPLY_OVERRIDES = f"""WITH {RESOLUTION_CTES}
+SELECT name, address, city, state, rule_id, code, stage, priority FROM winners"""
+
+# Crosswalk rows (before the deny step) that deny rules remove, with the rule.
+APPLY_DENYLIST = f"""WITH {RESOLUTION_CTES}
+SELECT DISTINCT p.name, p.address, p.city, p.state, p.detloc, d.rule_id, d.field
+FROM pre_deny p JOIN deny d
+  ON (d.field = 'detloc' AND d.v = {_key('p.detloc')})
+  OR (d.field = 'address' AND d.v = {_key('p.address')})
+  OR (d.field = 'city' AND d.v = {_key('p.city')})
+  OR (d.field = 'registry_name' AND d.v = {_key('p.registry_name')})"""
+
+# Mandatory and discretionary bar segments for codes with any mandatory detention.
+STACKED_CHART_DATA = f"""WITH split AS ({MANDATORY_SPLIT}),
+mand AS ({MANDATORY_INTERVAL_SERIES}),
+with_mandatory AS (SELECT DISTINCT detloc FROM mand WHERE mandatory_back > 0)
+SELECT detloc, pull_date, 'mandatory' AS segment, 0.0 AS y_low, mandatory AS y_high, start_date, fy
+FROM split WHERE detloc IN (SELECT detloc FROM with_mandatory)
+UNION ALL
+SELECT detloc, pull_date, 'discretionary', mandatory, total, start_date, fy
+FROM split WHERE detloc IN (SELECT detloc FROM with_mandatory)"""
+
+
 def oracle_statements() -> dict[str, str]:
     """Query name -> reference SQL."""
     return {
@@ -844,6 +886,11 @@ def oracle_statements() -> dict[str, str]:
         "enrich_operator": ENRICH_OPERATOR,
         "missing_operator": MISSING_OPERATOR,
         "duplicate_names": DUPLICATE_NAMES,
+        "index_additions": INDEX_ADDITIONS,
+        "interval_chart_data": INTERVAL_CHART_DATA,
+        "apply_overrides": APPLY_OVERRIDES,
+        "apply_denylist": APPLY_DENYLIST,
+        "stacked_chart_data": STACKED_CHART_DATA,
     }
 
 

@@ -9,6 +9,8 @@ from collections import Counter
 
 import duckdb
 
+ABS_TOLERANCE = 1e-9
+
 TABLES = [
     "facility_reports", "sheet_rows", "release_files", "code_registry", "operators", "locations",
     "contract_files", "prior_index", "correction_rules",
@@ -31,6 +33,10 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
+        # Differences of values that cancel to ~1e-15 are summation-order
+        # noise between engines, so magnitudes below 1e-9 compare as zero.
+        if abs(v) < ABS_TOLERANCE:
+            return 0.0
         return float(f"{v:.9g}")
     if hasattr(v, "as_tuple") and not isinstance(v, tuple):  # Decimal
         return float(f"{float(v):.9g}")
