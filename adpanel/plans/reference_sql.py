@@ -826,6 +826,21 @@ SELECT detloc, pull_date, 'discretionary', mandatory, total, start_date, fy
 FROM split WHERE detloc IN (SELECT detloc FROM with_mandatory)"""
 
 
+# Each facility's quadrant and peer means at its own last release.
+PEER_POSITION = f"""WITH quads AS ({QUADRANTS}),
+peers AS ({PEER_AVERAGES}),
+latest AS ({LATEST_PER_ENTITY})
+SELECT l.detloc, l.pull_date, q.quadrant,
+       CASE q.quadrant WHEN 'Q1' THEN 'Short stay, large' WHEN 'Q2' THEN 'Long stay, large'
+                       WHEN 'Q3' THEN 'Short stay, small' WHEN 'Q4' THEN 'Long stay, small' END AS description,
+       p.mean_alos, p.mean_adp,
+       CASE WHEN q.quadrant IS NOT NULL THEN 'ok' WHEN q.detloc IS NOT NULL THEN 'tie' ELSE 'no_data' END AS status
+FROM latest l
+LEFT JOIN quads q ON l.detloc = q.detloc AND l.pull_date = q.pull_date AND l.source_file = q.source_file
+                 AND l.row_idx = q.row_idx
+LEFT JOIN peers p ON l.pull_date = p.pull_date"""
+
+
 def oracle_statements() -> dict[str, str]:
     """Query name -> reference SQL."""
     return {
@@ -891,6 +906,7 @@ def oracle_statements() -> dict[str, str]:
         "apply_overrides": APPLY_OVERRIDES,
         "apply_denylist": APPLY_DENYLIST,
         "stacked_chart_data": STACKED_CHART_DATA,
+        "peer_position": PEER_POSITION,
     }
 
 
