@@ -11,11 +11,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpanel.llm import main_text, personal_data, phrase_index, piece_counts, pieces, token_files
+from adpanel.llm import main_text, personal_data, phrase_index, piece_counts, pieces, quality, token_files, toxicity
+from adpanel.llm.labels import id_remainder
 from adpanel.session import new_run_dir
 
 #: Longest text, in tokens, that fits a training sequence.
 TOKEN_LIMIT = 4096
+#: Least scores at which a document counts as toxic, and as good enough to keep.
+TOXIC_SCORE, QUALITY_SCORE = 0.7, 0.3
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -96,3 +99,21 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_run_dir(spark, "token-files")
     token_files.write(read(spark, data_dir, "documents"), path, vocabulary("word_bpe_49k.json"), end_id=1)
     return token_files.read(spark, path).select("doc_id", "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned without a third of the labels."""
+    docs, labels = read(spark, data_dir, "documents").select("doc_id", "text"), read(spark, data_dir, "labels")
+    held_out = id_remainder("doc_id", 3) == 1
+    model = toxicity.fit(docs, labels.where(~held_out))
+    return toxicity.with_score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, learned without a fifth of the labels."""
+    docs, labels = read(spark, data_dir, "documents").select("doc_id", "text"), read(spark, data_dir, "labels")
+    held_out = id_remainder("doc_id", 5) == 0
+    model = quality.fit(docs, labels.where(~held_out))
+    return quality.with_score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= QUALITY_SCORE).cast("int").alias("predicted"))
