@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpanel.llm import main_text, personal_data, phrase_index, piece_counts, pieces, quality, token_files, toxicity
+from adpanel.llm import main_text, merkle, personal_data, phrase_index, piece_counts, pieces, quality, token_files, toxicity
 from adpanel.llm.labels import id_remainder
 from adpanel.session import new_run_dir
 
@@ -117,3 +117,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = quality.fit(docs, labels.where(~held_out))
     return quality.with_score(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= QUALITY_SCORE).cast("int").alias("predicted"))
+
+
+def text_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle fingerprints of every document and of an edited version of it, and
+    how alike they are."""
+    return merkle.compare_with_next(read(spark, data_dir, "documents").select("doc_id", "text"))

@@ -1,6 +1,6 @@
 """Score toxicity with class-conditional Kneser-Ney models.
 
-Two models predict each character of a word from the four before it: one from toxic
+Two models predict each character of a word from the six before it: one from toxic
 documents, one from ordinary ones.  Both discount their own counts and leave the
 freed weight to the same backoff model, which is built from the continuation counts
 of both classes together.  Where a class has nothing of its own to say, the two
@@ -12,7 +12,7 @@ telling words; a small logistic regression turns these figures into a probabilit
 is fitted on documents that the counts it sees do not include (two folds).
 
 The models learn from at most about ``SAMPLE_PER_CLASS`` labelled documents of either
-class.  Their tables have one row per distinct run of five characters, which the
+class.  Their tables have one row per distinct run of seven characters, which the
 alphabet bounds, not the number of documents.
 
 Defined results: null and empty texts get the score of a text without evidence; with
@@ -32,10 +32,11 @@ from adpanel.llm.labels import fit_logistic, labelled_sample
 from adpanel.llm.words import WordArena, batches
 
 SAMPLE_PER_CLASS = 50_000
-ORDER = 5  # characters of an n-gram
-BITS = 12  # per character in a packed n-gram; characters above U+0FFF share codes
+ORDER = 7  # characters of an n-gram
+BITS = 9  # per character in a packed n-gram; characters above U+01FF share codes
 DISCOUNT = 0.75
 _CLEAN = str.maketrans({c: " " for c in ".,;:!?\"'()[]{}<>|*#$%&=+-_/\\~^`0123456789"})
+N_EVIDENCE = 7
 _SCALE = 1000  # log ratios are cached as integers
 
 
@@ -65,7 +66,7 @@ class _Table:
 
     def __init__(self, keys: np.ndarray, *values: np.ndarray):
         self.keys, inverse = np.unique(keys, return_inverse=True)
-        self.values = [np.bincount(inverse, v, len(self.keys)) for v in values]
+        self.values = [np.bincount(inverse, v, len(self.keys)).astype(np.float32) for v in values]
 
     def __call__(self, keys: np.ndarray) -> list[np.ndarray]:
         if not len(self.keys):
@@ -113,20 +114,19 @@ class ClassModels:
 
 
 def evidence(arena: WordArena, texts: list[str]) -> np.ndarray:
-    """Per text: the log ratio per character of the whole text, that of its
-    strongest word, and of the mean of its five strongest words."""
+    """What speaks for each text being toxic: the log ratio per character, the
+    strongest word and the mean of the five strongest, and how far words exceed
+    chance (in relation to the number of words), with that number."""
     values, sizes = arena.lookup([split(t) for t in texts])
-    pairs, sizes = values.reshape(-1, 2), sizes // 2
-    out = np.zeros((len(texts), 3))
-    some = sizes > 0
-    if some.any():
-        starts = (np.cumsum(sizes) - sizes)[some]
-        ratio, chars = np.add.reduceat(pairs.astype(np.int64), starts, axis=0).T
-        per_word = pairs[:, 0] / _SCALE / np.sqrt(pairs[:, 1])
-        out[some, 0] = ratio / _SCALE / chars
-        out[some, 1] = np.maximum.reduceat(per_word, starts)
-        ends = np.append(starts[1:], len(pairs))
-        out[some, 2] = [np.partition(per_word[a:b], -min(5, b - a))[-min(5, b - a):].sum() / 5 for a, b in zip(starts, ends)]
+    words, ends = values.reshape(-1, 2), np.cumsum(sizes // 2)
+    ratio, out = words[:, 0] / _SCALE, np.zeros((len(texts), N_EVIDENCE))
+    for row, start, end in zip(out, ends - sizes // 2, ends):
+        n = end - start
+        if n:
+            own, chars = ratio[start:end], words[start:end, 1]
+            notable = own[own > 2] - 2
+            row[:] = (own.sum() / chars.sum(), (own / np.sqrt(chars)).max(), np.partition(own, -min(5, n))[-min(5, n):].sum() / 5,
+                      notable.sum() / np.sqrt(n), np.log1p(notable.sum()), np.maximum(notable - 1, 0).sum() / n * 10, np.log(n))
     return out
 
 
@@ -179,10 +179,10 @@ def fit(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", id_col: st
             for f in (0, 1):
                 own = np.flatnonzero(fold == f)
                 x = evidence(arenas[f], [texts[i] or "" for i in own])
-                yield pa.RecordBatch.from_arrays([batch.column(1).take(pa.array(own)), *(pa.array(c) for c in x.T)], ["label", "a", "b", "c"])
+                yield pa.RecordBatch.from_arrays([batch.column(1).take(pa.array(own)), pa.FixedSizeListArray.from_arrays(x.ravel(), N_EVIDENCE).cast(pa.list_(pa.float64()))], ["label", "x"])
 
-    judged = sample.mapInArrow(judge, "label int, a double, b double, c double").toPandas()
-    weights, intercept = fit_logistic(judged[["a", "b", "c"]].to_numpy(), judged["label"].to_numpy(float))
+    judged = sample.mapInArrow(judge, "label int, x array<double>").toPandas()
+    weights, intercept = fit_logistic(np.stack(judged["x"].to_list()), judged["label"].to_numpy(float))
     return ToxicityModel(ClassModels(keys, n[0] + n[1], n[2] + n[3]), weights, intercept)
 
 
