@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpanel.llm import main_text, merkle, personal_data, phrase_index, piece_counts, pieces, quality, token_files, toxicity
+from adpanel.llm import jaccard_join, main_text, merkle, personal_data, phrase_index, piece_counts, pieces, quality, token_files, toxicity
 from adpanel.llm.labels import id_remainder
 from adpanel.session import new_run_dir
 
@@ -101,6 +101,11 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_files.read(spark, path).select("doc_id", "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
 
 
+def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> quality.AttentionModel:
+    """The quality model, learned without a fifth of the labels."""
+    return quality.fit(docs, read(spark, data_dir, "labels").where(id_remainder("doc_id", 5) != 0))
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learned without a third of the labels."""
     docs, labels = read(spark, data_dir, "documents").select("doc_id", "text"), read(spark, data_dir, "labels")
@@ -112,14 +117,17 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document, learned without a fifth of the labels."""
-    docs, labels = read(spark, data_dir, "documents").select("doc_id", "text"), read(spark, data_dir, "labels")
-    held_out = id_remainder("doc_id", 5) == 0
-    model = quality.fit(docs, labels.where(~held_out))
-    return quality.with_score(docs, model).select(
-        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= QUALITY_SCORE).cast("int").alias("predicted"))
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    return quality.with_score(docs, quality_model(spark, docs, data_dir)).select(
+        "doc_id", (id_remainder("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= QUALITY_SCORE).cast("int").alias("predicted"))
 
 
 def text_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merkle fingerprints of every document and of an edited version of it, and
     how alike they are."""
     return merkle.compare_with_next(read(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The component of near duplicates that every document belongs to."""
+    return jaccard_join.near_duplicates(read(spark, data_dir, "documents").select("doc_id", "text"))
