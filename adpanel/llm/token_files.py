@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -40,14 +41,28 @@ class WordTokenizer:
     """A tokenizer whose tokens never span blanks, applied to distinct words."""
 
     def __init__(self, definition: str):
+        self.definition = definition
+
+    # Made on first use, so that a broadcast tokenizer travels as its definition
+    # and serves all tasks of a worker.
+    @cached_property
+    def tokenizer(self):
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer = Tokenizer.from_str(definition)
+        return Tokenizer.from_str(self.definition)
+
+    @cached_property
+    def ends(self) -> np.ndarray:
+        """Whether each id ends a word."""
         vocab = self.tokenizer.get_vocab(with_added_tokens=True)
-        self.ends = np.zeros(max(vocab.values()) + 1, bool)
-        self.ends[[i for token, i in vocab.items() if token.endswith("</w>")]] = True
-        self.arena = WordArena(self._encode)
+        ends = np.zeros(max(vocab.values()) + 1, bool)
+        ends[[i for token, i in vocab.items() if token.endswith("</w>")]] = True
+        return ends
+
+    @cached_property
+    def arena(self) -> WordArena:
+        return WordArena(self._encode)
 
     @staticmethod
     def split(text: str) -> list[str]:
@@ -176,14 +191,14 @@ def _tokenized(docs: DataFrame, tokenizer_path: str, id_col: str, text_col: str,
     ``start`` in it give the place of each document."""
     spark = docs.sparkSession
     with open(tokenizer_path, encoding="utf-8") as f:
-        definition = spark.sparkContext.broadcast(f.read())
+        shared = spark.sparkContext.broadcast(WordTokenizer(f.read()))
     schema = T.StructType([
         T.StructField("part", T.IntegerType()), T.StructField("start", T.LongType()),
         T.StructField("id", docs.schema[id_col].dataType), T.StructField("n_tokens", T.IntegerType()),
         T.StructField("tokens", T.BinaryType())])
 
     def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, part, start = WordTokenizer(definition.value), TaskContext.get().partitionId(), 0
+        tokenizer, part, start = shared.value, TaskContext.get().partitionId(), 0
         for batch in rows:
             row = 0
             for texts in batches(batch.column(1).to_pylist()):
