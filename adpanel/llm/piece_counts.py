@@ -79,10 +79,11 @@ class _Counts(dict):
 
 def count_tokens(docs: DataFrame, model_path: str, text_col: str = "text", count_col: str = "n_tokens") -> DataFrame:
     """Add ``count_col``, the number of tokens of each whole text."""
-    ranks = docs.sparkSession.sparkContext.broadcast(load_ranks(model_path))
+    # The counts of words stay with the broadcast object for all tasks of a worker.
+    counts = docs.sparkSession.sparkContext.broadcast(_Counts(load_ranks(model_path)))
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        count = _Counts(ranks.value).__getitem__
+        count = counts.value.__getitem__
         for texts in batches:
             n = [sum(map(count, split_words(t.as_py() or ""))) for t in texts]
             yield pa.array(np.array(n, np.int64))

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -103,6 +104,11 @@ class PieceModel:
         return cls(size, symbols, table[:, 0].copy(), table[:, 1].astype(np.int32), table[:, 2].copy(), byte_ids,
                    np.frombuffer(b"".join(surface), np.uint8), np.cumsum(lengths) - lengths, lengths)
 
+    @cached_property
+    def arena(self) -> WordArena:
+        """Results per word, kept for all tasks of a worker."""
+        return WordArena(self.encode_words)
+
     def pairs(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rank and joined piece of each pair; ``NONE`` where no piece joins it."""
         keys = left << 32 | right
@@ -201,7 +207,7 @@ def encode(docs: DataFrame, model_path: str, text_col: str = "text", ids_col: st
     model = docs.sparkSession.sparkContext.broadcast(PieceModel.load(model_path))
 
     def run(batches_in):
-        arena = WordArena(model.value.encode_words)
+        arena = model.value.arena
         for texts in batches_in:
             values, counts = [np.empty(0, np.int32)], [np.zeros(1, np.int64)]
             for part in batches(texts.to_pylist()):

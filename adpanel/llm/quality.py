@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -84,6 +85,11 @@ class AttentionModel:
         self.weights = [rng.normal(0, 0.3, s) if len(s) == 2 else np.zeros(s) for s in shapes]
         self.weights[4] = rng.normal(0, 0.3, HIDDEN)
 
+    @cached_property
+    def arena(self) -> WordArena:
+        """Results per word, kept for all tasks of a worker."""
+        return WordArena(_describe)
+
     def _forward(self, x, sizes):
         encode, shift, value, gate, attend, out, bias = self.weights
         starts = np.cumsum(sizes) - sizes
@@ -166,7 +172,7 @@ def with_score(docs: DataFrame, model: AttentionModel, text_col: str = "text", s
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches_in: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        arena = WordArena(_describe)
+        arena = shared.value.arena
         for texts in batches_in:
             parts = [shared.value.score(*passage_features(arena, t)) for t in batches(texts.to_pylist())]
             yield pa.array(np.concatenate([np.empty(0), *parts]))

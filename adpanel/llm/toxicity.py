@@ -22,6 +22,7 @@ labels of one class only, or none, every score is that class's share (0.5 withou
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -92,6 +93,11 @@ class ClassModels:
             keys = shorter
         self.backoff.reverse()
 
+    @cached_property
+    def arena(self) -> WordArena:
+        """Results per word, kept for all tasks of a worker."""
+        return WordArena(self.encode)
+
     def log_ratio(self, packed: np.ndarray) -> np.ndarray:
         """Log of the toxic over the ordinary probability of each last character."""
         shared = np.full(len(packed), 1 / 256)
@@ -173,7 +179,7 @@ def fit(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", id_col: st
     folds = docs.sparkSession.sparkContext.broadcast([ClassModels(keys, n[1], n[3]), ClassModels(keys, n[0], n[2])])
 
     def judge(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        arenas = [WordArena(m.encode) for m in folds.value]
+        arenas = [m.arena for m in folds.value]
         for batch in rows:
             fold, texts = batch.column(2).to_numpy(), batch.column(0).to_pylist()
             for f in (0, 1):
@@ -191,7 +197,7 @@ def with_score(docs: DataFrame, model: ToxicityModel, text_col: str = "text", sc
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches_in: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        arena = WordArena(shared.value.models.encode) if shared.value.models else None
+        arena = shared.value.models.arena if shared.value.models else None
         for texts in batches_in:
             parts = [shared.value.score(arena, t) for t in batches(texts.to_pylist())]
             yield pa.array(np.concatenate([np.empty(0), *parts]))

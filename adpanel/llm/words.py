@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 import numpy as np
 
-DEFAULT_LIMIT = 700_000
+DEFAULT_LIMIT = 600_000
 
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
