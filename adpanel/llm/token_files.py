@@ -64,6 +64,14 @@ class WordTokenizer:
     def arena(self) -> WordArena:
         return WordArena(self._encode)
 
+    @cached_property
+    def stems(self) -> WordArena:
+        return WordArena(self._encode_stems)
+
+    @cached_property
+    def others(self) -> WordArena:
+        return WordArena(self._encode_others, limit=100_000)
+
     @staticmethod
     def split(text: str) -> list[str]:
         """Words between blanks, in lower case where that is sure to agree with
@@ -75,35 +83,35 @@ class WordTokenizer:
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_stems(self, stems: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words of Latin letters: each is one unit that ends with an
+        end-of-word token, so many can be encoded as one text."""
+        joined = self._ids([" ".join(stems[i : i + 100]) for i in range(0, len(stems), 100)])
+        ids = np.array([i for part in joined for i in part], np.int64)
+        ends = np.flatnonzero(self.ends[ids]) + 1
+        if len(ends) != len(stems):
+            raise ValueError("the tokenizer does not mark the end of every word")
+        return ids, np.diff(ends, prepend=0)
+
+    def _encode_others(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = self._ids(texts)
+        return np.array([i for part in ids for i in part], np.int64), np.fromiter(map(len, ids), np.int64, len(ids))
+
     def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        # A word of Latin letters is one unit that ends with an end-of-word token, and so is a run of
-        # punctuation after it; anything else is encoded by itself.
-        stems: dict[str, int] = {}
-        others: dict[str, int] = {}
-        parts = []
+        # A run of punctuation after a stem is a unit of its own; any other word is encoded by itself.
+        stems, others = [], []
         for word in words:
             stem = word.rstrip(_PUNCTUATION)
             if stem.isalpha() and _is_latin(stem):
-                tail = word[len(stem):]
-                parts.append((stems.setdefault(stem, len(stems)), others.setdefault(tail, len(others)) if tail else -1))
+                stems.append([stem])
+                others.append([word[len(stem):]] if len(stem) < len(word) else [])
             else:
-                parts.append((-1, others.setdefault(word, len(others))))
-        names = list(stems)
-        joined = self._ids([" ".join(names[i : i + 100]) for i in range(0, len(names), 100)])
-        stem_ids = np.array([i for ids in joined for i in ids], np.int64)
-        stem_ends = np.flatnonzero(self.ends[stem_ids]) + 1 if len(stem_ids) else np.empty(0, np.int64)
-        if len(stem_ends) != len(names):
-            raise ValueError("the tokenizer does not mark the end of every word")
-        other = self._ids(list(others))
-        other_sizes = np.array([*map(len, other), 0], np.int64)
-        values = np.concatenate([stem_ids, np.array([i for ids in other for i in ids], np.int64)])
-        stem_sizes = np.append(np.diff(stem_ends, prepend=0), 0)
-        stem_starts = np.append(stem_ends, 0) - stem_sizes
-        other_starts = len(stem_ids) + np.cumsum(other_sizes) - other_sizes
-        pairs = np.array(parts, np.int64).reshape(-1, 2)
-        sizes = np.column_stack([stem_sizes[pairs[:, 0]], other_sizes[pairs[:, 1]]])
-        starts = np.column_stack([stem_starts[pairs[:, 0]], other_starts[pairs[:, 1]]])
-        return values[ranges(starts.ravel(), sizes.ravel())], sizes.sum(axis=1)
+                stems.append([])
+                others.append([word])
+        (a, a_sizes), (b, b_sizes) = self.stems.lookup(stems), self.others.lookup(others)
+        starts = np.column_stack([np.cumsum(a_sizes) - a_sizes, len(a) + np.cumsum(b_sizes) - b_sizes])
+        sizes = np.column_stack([a_sizes, b_sizes])
+        return np.concatenate([a, b])[ranges(starts.ravel(), sizes.ravel())], sizes.sum(axis=1)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, concatenated, and the number of ids of each."""

@@ -8,6 +8,7 @@ up.  The cache is bounded: it starts afresh once it holds ``limit`` words.
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import chain
 
 import numpy as np
 
@@ -66,7 +67,8 @@ class WordArena:
             self._clear()
         index = self._index
         number = index.__getitem__
-        parts = [np.fromiter(map(number, words), np.int64, len(words)) for words in texts]
+        sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+        found = np.fromiter(map(number, chain.from_iterable(texts)), np.int64, int(sizes.sum()))
         if index.fresh:
             values, lengths = self._encode(index.fresh)
             first, size = len(index) - len(index.fresh), len(index)
@@ -77,8 +79,6 @@ class WordArena:
             self._starts[first:size] = self._used + np.cumsum(lengths) - lengths
             self._used += len(values)
             index.fresh = []
-        sizes = np.fromiter(map(len, parts), np.int64, len(parts))
-        found = np.concatenate(parts) if parts else np.empty(0, np.int64)
         lengths = self._lengths[found]
         ends = np.concatenate([[0], np.cumsum(lengths)])
         text_ends = np.cumsum(sizes)
