@@ -15,6 +15,7 @@ rows, their order of values and all other columns are kept.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -22,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from adpanel.llm.words import WordArena, batches, ranges
 
@@ -199,26 +201,34 @@ class PieceModel:
         return [t[1:] if t[:1] == " " else t for t in texts]
 
 
-def encode(docs: DataFrame, model_path: str, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
-    """Add ``ids_col``, the array of piece ids of each whole text.
+def encode(docs: DataFrame, model_path: str, text_col: str = "text", ids_col: str = "ids", decoded_col: str | None = None) -> DataFrame:
+    """Add ``ids_col``, the array of piece ids of each whole text, and, if named,
+    ``decoded_col``, the text that these ids stand for.  Columns that have one of
+    these names are replaced.
 
     The model file is read once, by the driver, and its tables (about 15 MB)
     are broadcast."""
     model = docs.sparkSession.sparkContext.broadcast(PieceModel.load(model_path))
-
-    def run(batches_in):
-        arena = model.value.arena
-        for texts in batches_in:
-            values, counts = [np.empty(0, np.int32)], [np.zeros(1, np.int64)]
-            for part in batches(texts.to_pylist()):
-                ids, sizes = arena.lookup([split_words(t) for t in part])
-                values.append(ids)
-                counts.append(sizes)
-            offsets = np.cumsum(np.concatenate(counts)).astype(np.int32)
-            yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(values)))
-
-    run.__annotations__ = _iterator_of_arrays()
-    return docs.withColumn(ids_col, F.arrow_udf(run, "array<int>")(F.col(text_col)))
+    kept = [f for f in docs.schema if f.name not in (ids_col, decoded_col)]
+    added = [T.StructField(ids_col, T.ArrayType(T.IntegerType()))]
+    added += [T.StructField(decoded_col, T.StringType())] if decoded_col else []
+    schema = T.StructType(kept + added)
+    places, text_place = [docs.columns.index(f.name) for f in kept], docs.columns.index(text_col)
+
+    def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rows:
+            row = 0
+            for texts in batches(batch.column(text_place).to_pylist(), 1_000_000):
+                ids, sizes = model.value.arena.lookup([split_words(t) for t in texts])
+                offsets = pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32))
+                columns = [batch.column(i)[row : row + len(texts)] for i in places]
+                columns.append(pa.ListArray.from_arrays(offsets, pa.array(ids)))
+                if decoded_col:
+                    columns.append(pa.array(model.value.decode(ids, sizes), pa.string()))
+                yield pa.RecordBatch.from_arrays(columns, schema.names)
+                row += len(texts)
+
+    return docs.mapInArrow(run, schema)
 
 
 def decode(docs: DataFrame, model_path: str, ids_col: str = "ids", text_col: str = "decoded") -> DataFrame:
@@ -226,7 +236,7 @@ def decode(docs: DataFrame, model_path: str, ids_col: str = "ids", text_col: str
     for (null: empty)."""
     model = docs.sparkSession.sparkContext.broadcast(PieceModel.load(model_path))
 
-    def run(batches_in):
+    def run(batches_in: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches_in:
             lengths = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
             ends = np.cumsum(lengths)
@@ -239,11 +249,5 @@ def decode(docs: DataFrame, model_path: str, ids_col: str = "ids", text_col: str
                 row = until
             yield pa.array(texts, pa.string())
 
-    run.__annotations__ = _iterator_of_arrays()
+    run.__annotations__ = {"batches_in": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return docs.withColumn(text_col, F.arrow_udf(run, "string")(F.col(ids_col)))
-
-
-def _iterator_of_arrays() -> dict:
-    from collections.abc import Iterator
-
-    return {"batches_in": Iterator[pa.Array], "return": Iterator[pa.Array]}

@@ -64,10 +64,9 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's piece ids and of the text decoded from them."""
     model = vocabulary("piece_bpe_32k.model")
-    docs = pieces.encode(read(spark, data_dir, "documents").select("doc_id", "text"), model)
-    docs = pieces.decode(docs.select("doc_id", "ids"), model)
+    docs = pieces.encode(read(spark, data_dir, "documents").select("doc_id", "text"), model, decoded_col="text")
     return docs.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), sha256(joined(F.col("ids"))).alias("ids_sha256"),
-                       sha256(F.col("decoded")).alias("decoded_sha256"))
+                       sha256(F.col("text")).alias("decoded_sha256"))
 
 
 def piece_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
