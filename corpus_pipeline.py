@@ -48,9 +48,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Encode every text as SentencePiece ids; ``text`` becomes what they decode to."""
-    model = queries.vocabulary("piece_bpe_32k.model")
-    encoded = pieces.encode(docs, model, ids_col="token_ids").drop("text")
-    return pieces.decode(encoded, model, ids_col="token_ids", text_col="text")
+    return pieces.encode(docs, queries.vocabulary("piece_bpe_32k.model"), ids_col="token_ids", decoded_col="text")
 
 
 STAGES = [
