@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from adpanel.llm.labels import fit_logistic, labelled_sample
 from adpanel.llm.words import WordArena, batches
 
-SAMPLE_PER_CLASS = 50_000
+SAMPLE_PER_CLASS = 20_000
 ORDER = 7  # characters of an n-gram
 BITS = 9  # per character in a packed n-gram; characters above U+01FF share codes
 DISCOUNT = 0.75
@@ -100,12 +100,21 @@ class ClassModels:
 
     def log_ratio(self, packed: np.ndarray) -> np.ndarray:
         """Log of the toxic over the ordinary probability of each last character."""
+        distinct, inverse = np.unique(packed, return_inverse=True)
+        # After a context that neither class knows, both models are the shared one.
+        context = self.contexts(distinct >> BITS)
+        known = context[0] + context[1] > 0
+        ratio = np.zeros(len(distinct))
+        ratio[known] = self._known_ratio(distinct[known], [c[known] for c in context])
+        return ratio[inverse]
+
+    def _known_ratio(self, packed: np.ndarray, context: list[np.ndarray]) -> np.ndarray:
         shared = np.full(len(packed), 1 / 256)
         for order, (counts, contexts) in enumerate(self.backoff, 1):
             key = packed & ((1 << BITS * order) - 1)
             (n,), (total, kinds) = counts(key), contexts(key >> BITS)
             shared = np.where(total > 0, (np.maximum(n - DISCOUNT, 0) + DISCOUNT * kinds * shared) / np.maximum(total, 1), shared)
-        own, context = self.own(packed), self.contexts(packed >> BITS)
+        own = self.own(packed)
         p = []
         for n, total, kinds in ((own[0], context[0], context[2]), (own[1], context[1], context[3])):
             # One more observation of the shared model keeps contexts seen once from counting as certain.
@@ -171,8 +180,8 @@ def fit(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", id_col: st
                     [pa.array(keys), pa.array(np.full(len(keys), g, np.int32)), pa.array(n.astype(np.int64))], ["gram", "part", "n"])
 
     counted = sample.mapInArrow(count, "gram long, part int, n long")
-    table = counted.groupBy("gram").agg(*(F.sum(F.when(F.col("part") == g, F.col("n")).otherwise(0)).alias(f"n{g}") for g in range(4))).toPandas()
-    keys, n = table["gram"].to_numpy(np.int64), table[[f"n{g}" for g in range(4)]].to_numpy(float).T
+    table = counted.groupBy("gram").agg(*(F.sum(F.when(F.col("part") == g, F.col("n")).otherwise(0)).alias(f"n{g}") for g in range(4))).toArrow()
+    keys, n = table["gram"].to_numpy(), np.stack([table[f"n{g}"].to_numpy() for g in range(4)])
     if not n[:2].sum() or not n[2:].sum():
         return ToxicityModel(None, constant=0.5 if not len(keys) else float(n[2:].sum() > 0))
     # Documents of one fold are judged by the counts of the other.
@@ -187,8 +196,9 @@ def fit(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", id_col: st
                 x = evidence(arenas[f], [texts[i] or "" for i in own])
                 yield pa.RecordBatch.from_arrays([batch.column(1).take(pa.array(own)), pa.FixedSizeListArray.from_arrays(x.ravel(), N_EVIDENCE).cast(pa.list_(pa.float64()))], ["label", "x"])
 
-    judged = sample.mapInArrow(judge, "label int, x array<double>").toPandas()
-    weights, intercept = fit_logistic(np.stack(judged["x"].to_list()), judged["label"].to_numpy(float))
+    judged = sample.mapInArrow(judge, "label int, x array<double>").toArrow()
+    found = judged["x"].combine_chunks().flatten().to_numpy().reshape(-1, N_EVIDENCE)
+    weights, intercept = fit_logistic(found, judged["label"].to_numpy().astype(float))
     return ToxicityModel(ClassModels(keys, n[0] + n[1], n[2] + n[3]), weights, intercept)
 
 
