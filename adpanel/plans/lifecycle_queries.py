@@ -94,12 +94,11 @@ def first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names in the latest release seen in no earlier release after the cutoff."""
     p = Panel.of(spark, data_dir)
-    s = p.stored.where(F.col("pull_date") > F.lit(p.settings.cutoff).cast("date"))
     latest = p.stored.agg(F.max("pull_date").alias("__latest"))
-    keyed = with_scalars(s.select(key_upper("name").alias("name"), "pull_date"), latest)
+    keyed = with_scalars(p.stored.select(key_upper("name").alias("name"), "pull_date"), latest)
     agg = keyed.groupBy("name").agg(
         F.bool_or(F.col("pull_date") == F.col("__latest")).alias("__now"),
-        F.bool_or(F.col("pull_date") < F.col("__latest")).alias("__before"),
+        F.bool_or((F.col("pull_date") < F.col("__latest")) & (F.col("pull_date") > F.lit(p.settings.cutoff).cast("date"))).alias("__before"),
     )
     return conform(agg.where(F.col("__now") & ~F.col("__before")), "name string")
 

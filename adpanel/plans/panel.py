@@ -8,7 +8,6 @@ a lazy DataFrame.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -19,8 +18,9 @@ from adpanel.operators import cleaning, intervals, resolve
 from adpanel.operators.joins import bounded_broadcast
 from adpanel.operators.rules import Rules
 from adpanel.schema import LEVELS, STATUS
-from adpanel.session import shared_dir
-from adpanel.sources.tables import Tables
+from adpanel.session import new_run_dir
+from adpanel.sources.sinks import files_signature
+from adpanel.sources.tables import Tables, table_path
 
 SUBPOPULATION_MEASURES = ["adp"] + LEVELS + STATUS
 
@@ -41,17 +41,14 @@ class Settings:
     bound_days: int = 14
 
 
-def _folder_signature(data_dir: str) -> tuple:
-    """Names, sizes and modification times of the entries of a local data
-    folder, so a shared panel is rebuilt when an input table changes.  Paths
-    on other file systems are treated as immutable snapshots."""
-    if not os.path.isdir(data_dir):
-        return ()
-    sig = []
-    for name in sorted(os.listdir(data_dir)):
-        st = os.stat(os.path.join(data_dir, name))
-        sig.append((name, st.st_size, st.st_mtime_ns))
-    return tuple(sig)
+#: Tables that a panel reads.
+_INPUTS = ("facility_reports", "code_registry", "correction_rules", "operators", "locations", "prior_index")
+
+
+def _folder_signature(spark: SparkSession, data_dir: str) -> tuple:
+    """Number, total size and latest modification of the files of each input
+    table, on any file system, so a shared panel is rebuilt when one changes."""
+    return tuple(files_signature(spark, table_path(data_dir, name)) for name in _INPUTS)
 
 
 # Shared panels by (application, folder, folder signature).
@@ -70,7 +67,7 @@ class Panel:
         scheduled run builds its series once and derives every report from
         it.  A changed local input table or a new Spark application gets a
         fresh panel."""
-        key = (spark.sparkContext.applicationId, data_dir, _folder_signature(data_dir))
+        key = (spark.sparkContext.applicationId, data_dir, _folder_signature(spark, data_dir))
         panel = _SHARED.get(key)
         if panel is None:
             for old in [k for k in _SHARED if k[:2] == key[:2]]:
@@ -90,12 +87,13 @@ class Panel:
     def _stored_once(self, df: DataFrame) -> DataFrame:
         """Write a table that several branches of a plan read to the shared
         checkpoint folder and read it back, so it is computed once and the
-        plans built on it stay short.  Reliable checkpoints survive the loss
-        of executors."""
+        plans built on it stay short.  Parquet lets every reader take only the
+        columns and row groups it needs, and survives the loss of executors."""
         if not self.materialize:
             return df
-        shared_dir(self.spark)
-        return df.checkpoint(eager=True)
+        path = new_run_dir(self.spark, "panel")
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def once(self, name: str, build) -> DataFrame:
         """A derived table that several queries read, built by

@@ -90,14 +90,15 @@ def build_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+RESOLVED_COLUMNS = (
+    "source_file string, row_idx int, pull_date date, name string, city string, "
+    "state string, detloc string, codes_for_row int"
+)
+
+
 def resolve_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct stored line with the code(s) of its identity."""
-    p = Panel.of(spark, data_dir)
-    return conform(
-        p.resolved,
-        "source_file string, row_idx int, pull_date date, name string, city string, "
-        "state string, detloc string, codes_for_row int",
-    )
+    return conform(Panel.of(spark, data_dir).resolved, RESOLVED_COLUMNS)
 
 
 def apply_overrides(spark: SparkSession, data_dir: str) -> DataFrame:

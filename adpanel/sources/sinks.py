@@ -27,6 +27,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.getFileStatus(p).isDirectory())
+
+
+def files_signature(spark: SparkSession, path: str) -> tuple[int, int, int]:
+    """Number, total size and latest modification time of the files at ``path``;
+    zeros when there is nothing."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return 0, 0, 0
+    files, n, size, latest = fs.listFiles(p, True), 0, 0, 0
+    while files.hasNext():
+        status = files.next()
+        n, size, latest = n + 1, size + status.getLen(), max(latest, status.getModificationTime())
+    return n, size, latest
+
+
 def current_version(spark: SparkSession, root: str) -> str | None:
     """Path of the newest committed version under ``root``, or None."""
     fs, p = _fs(spark, root)

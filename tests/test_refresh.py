@@ -41,7 +41,7 @@ def test_older_arrival_does_not_replace(spark):
     assert [r.level_a for r in merge_releases(stored, arrived).collect()] == [1.0]
 
 
-def test_batches_in_any_order_equal_one_batch(spark):
+def test_separate_observations_merge_in_any_order(spark):
     stored = _frame(spark, [_line("s.xlsx", i, f"F{i}", "X", T0, float(i)) for i in range(4)])
     a = _frame(spark, [_line("a.xlsx", 0, "F0", "X", T1, 100.0), _line("a.xlsx", 1, "F9", "X", T1, 9.0)])
     b = _frame(spark, [_line("b.xlsx", 0, "F1", "X", T1 + dt.timedelta(days=1), 50.0)])
@@ -75,13 +75,44 @@ def test_stream_restart_neither_loses_nor_repeats(spark, scratch):
     )
     stored = _frame(spark, [_line("old.xlsx", 1, "A JAIL", "X", T0, 1.0)])
     store = ReleaseStore(os.path.join(scratch, "store"))
-    refresh_store(spark, arrivals, listing, stored, store, arrivals_glob="*.parquet")
+    refresh_store(spark, arrivals, listing, stored, store)
     first = sorted((r.source_file, r.level_a) for r in read_snapshots(spark, store).collect())
     assert first == [("w1.xlsx", 5.0)]
     # A restart with nothing new changes nothing.
-    refresh_store(spark, arrivals, listing, stored, store, arrivals_glob="*.parquet")
+    refresh_store(spark, arrivals, listing, stored, store)
     assert sorted((r.source_file, r.level_a) for r in read_snapshots(spark, store).collect()) == first
-    # A later file for the same observation replaces it.
+    # A later file for the same observation adds its lines, as if both had arrived at once.
     spark.createDataFrame(workbook("w2.xlsx", "11/24/2025", "7"), grid_ddl).write.parquet(os.path.join(arrivals, "p2"))
-    refresh_store(spark, arrivals, listing, stored, store, arrivals_glob="*.parquet")
-    assert sorted((r.source_file, r.level_a) for r in read_snapshots(spark, store).collect()) == [("w2.xlsx", 7.0)]
+    refresh_store(spark, arrivals, listing, stored, store)
+    assert sorted((r.source_file, r.level_a) for r in read_snapshots(spark, store).collect()) == [("w1.xlsx", 5.0), ("w2.xlsx", 7.0)]
+
+
+def _workbook(name, date_text, value):
+    """A made-up workbook with one facility line."""
+    header = ["Name", "Address", "City", "State", "Zip", "AOR", "Type Detailed", "FY26 ALOS", "Level A"]
+    return [
+        (name, 0, "Facilities FY26", 0, [f"Data current as of {date_text}"] + [""] * 8),
+        (name, 0, "Facilities FY26", 1, header),
+        (name, 0, "Facilities FY26", 2, ["A JAIL", "1 ST", "X", "CA", "1", "R", "IGSA", "10", value]),
+    ]
+
+
+def test_store_does_not_depend_on_batches_or_table_shape(spark, scratch):
+    listing = spark.createDataFrame(
+        [(f"w{i}.xlsx", T1 + dt.timedelta(days=i), 1, ["Facilities FY26"]) for i in (1, 2)], SCHEMAS["release_files"])
+    stored = _frame(spark, [_line("old.xlsx", 1, "A JAIL", "X", T0, 1.0)])
+    one, two = (spark.createDataFrame(_workbook(f"w{i}.xlsx", "11/24/2025", str(i)), SCHEMAS["sheet_rows"]).coalesce(1) for i in (1, 2))
+    results = []
+    for shape, parts in {"together": [one.union(two).coalesce(1)], "in_order": [one, two], "reversed": [two, one]}.items():
+        arrivals = os.path.join(scratch, shape, "sheet_rows.parquet")
+        store = ReleaseStore(os.path.join(scratch, shape, "store"))
+        for part in parts:
+            part.write.mode("append").parquet(arrivals)
+            refresh_store(spark, arrivals, listing, stored, store, files_per_batch=1)
+        results.append(sorted((r.source_file, r.level_a) for r in read_snapshots(spark, store).collect()))
+    # The same table as a single file beside others.
+    part = next(f for f in os.listdir(os.path.join(scratch, "together", "sheet_rows.parquet")) if f.startswith("part-"))
+    store = ReleaseStore(os.path.join(scratch, "file-store"))
+    refresh_store(spark, os.path.join(scratch, "together", "sheet_rows.parquet", part), listing, stored, store)
+    results.append(sorted((r.source_file, r.level_a) for r in read_snapshots(spark, store).collect()))
+    assert results == [[("w1.xlsx", 1.0), ("w2.xlsx", 2.0)]] * 4
