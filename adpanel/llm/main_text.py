@@ -4,8 +4,8 @@ A page is parsed into its tree.  The density of a node is its number of
 characters per tag, lowered by the share of its characters and tags that belong
 to links.  Running text is dense, menus are not.  The node whose children have the
 largest sum of densities holds the article; its ancestors are taken in as long as
-they stay nearly as dense and denser than the body, so that a heading beside the
-text block is kept.  Parts that declare themselves as navigation, adverts, forms,
+they are at least as dense as the body and add text rather than links, so that a
+heading beside the text block is kept.  Parts that declare themselves as navigation, adverts, forms,
 comments and the like never count.
 
 Defined results: a null, empty or text-free page gives an empty text.  Unclosed,
@@ -23,8 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: An ancestor is taken in if its density is at least this share of the densest block's.
-PATH_SHARE = 0.7
+#: An ancestor is taken in if at most this share of the text it adds is linked.
+LINK_SHARE = 0.3
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small "
@@ -164,8 +164,11 @@ def extract(html: str | None) -> str:
     if not sums[best]:
         best = body
     node = best
-    while node not in (body, 0) and parent[node] != body and density[parent[node]] >= max(PATH_SHARE * density[best], density[body]):
-        node = parent[node]
+    while node not in (body, 0) and parent[node] not in (body, 0) and density[parent[node]] >= density[body]:
+        up = parent[node]
+        if link_chars[up] - link_chars[node] > LINK_SHARE * (chars[up] - chars[node]):
+            break
+        node = up
 
     inside = [False] * n
     for i in range(n):
