@@ -5,11 +5,12 @@ exact and never lists the pairs of a group:
 
 1. Documents with equal sets are one point of the space.
 2. Regions.  Unrelated texts all lie at distance 1 from each other, so document pivots
-   cannot tell them apart.  The first pivots are therefore parts of the space of
-   shingles: sets that link differ in at most k shingles, so of k + 1 parts at least one
-   holds the same shingles of both.  A document belongs to the region of each of its
-   parts.  k depends on the size of a set; documents near the border of a size class
-   also enter the regions of the class below.
+   cannot tell them apart.  The first pivots are therefore single shingles, the rarest of
+   each document: under any common order of all shingles, two sets of sizes n that link
+   share one of their first n - ceil(n * SHARE / 100) + 1.  Rare ones come first, so
+   documents that merely quote the same passages fall into no common region.  Only
+   shingles of the low part of the hash range are counted and come first by their count;
+   the others follow.
 3. Regions that share documents are joined recursively.  In large ones, documents become
    pivots: each other document goes to its nearest pivot and, by the triangle inequality,
    to every pivot that is farther by at most twice the linking distance.  Small regions
@@ -41,6 +42,8 @@ REGION_SHINGLES = 8_000_000
 #: Ids of documents with neighbours that are broadcast at most (8 bytes each).
 BROADCAST_IDS = 2_000_000
 SMALL, PIVOTS = 400, 12
+#: Shingles of at least so many documents count as equally frequent.
+FREQUENT = 1000
 
 
 def _hash_words(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -67,43 +70,13 @@ def shingle_sets(arena: WordArena, texts: list[str | None], width: int = WORDS)
     return sets
 
 
-def _classes() -> np.ndarray:
-    """Least sizes of the size classes; each spans about a factor of 1.4."""
-    borders = [1]
-    while borders[-1] < 1 << 40:
-        borders.append(borders[-1] * 7 // 5 + 1)
-    return np.array(borders, np.int64)
-
-
-_BORDERS = _classes()
-
-
-def region_keys(sets: list[np.ndarray], share: int = SHARE) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of the regions of all non-empty sets, concatenated, and their number
-    for each set."""
-    sizes = np.fromiter(map(len, sets), np.int64, len(sets))
-    shingles, owner = np.concatenate([np.empty(0, np.uint64), *sets]), np.repeat(np.arange(len(sets)), sizes)
-    own = np.searchsorted(_BORDERS, sizes, side="right") - 1
-    # The smallest set that this one can link with may lie in the class below.
-    below = np.searchsorted(_BORDERS, -(-share * sizes // 100), side="right") - 1
-    keys, owners = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
-    for size_class, there in ((own, sizes > 0), (below, (sizes > 0) & (below < own))):
-        # A set of at most s shingles differs from a linked larger one in at most s (100 - share) / share.
-        parts = np.where(there, (_BORDERS[size_class + 1] - 1) * (100 - share) // share + 1, 0)
-        first = np.cumsum(parts) - parts
-        mine = there[owner]
-        part = first[owner[mine]] + (_mix(shingles[mine] + np.uint64(7)) % np.maximum(parts, 1).astype(np.uint64)[owner[mine]]).astype(np.int64)
-        order = np.argsort(part, kind="stable")
-        part = part[order]
-        starts = np.flatnonzero(np.append(True, part[1:] != part[:-1])) if len(part) else np.empty(0, np.int64)
-        content = np.zeros(int(parts.sum()), np.uint64)
-        content[part[starts]] = np.add.reduceat(shingles[mine][order], starts) if len(starts) else 0
-        doc = np.repeat(np.arange(len(sets)), parts)
-        place = (np.arange(len(content)) - first[doc]).astype(np.uint64)
-        keys.append(_mix(_mix(content + place) + size_class[doc].astype(np.uint64)))
-        owners.append(doc)
-    owner = np.concatenate(owners)
-    return np.concatenate(keys)[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=len(sets))
+def pivot_candidates(shingles: np.ndarray, share: int = SHARE) -> tuple[np.ndarray, int]:
+    """The shingles of a sorted set that may name its regions, and how many of them,
+    the most frequent ones, will not."""
+    n = len(shingles)
+    needed = n + (-share * n // 100) + 1 if n else 0
+    counted = int(np.searchsorted(shingles, np.uint64(min(2 * (100 - share), 99) * (2**64 // 100))))
+    return shingles[: max(needed, counted)], max(counted - needed, 0)
 
 
 class _Links:
@@ -170,10 +143,9 @@ def _stored(df: DataFrame, label: str) -> DataFrame:
 
 
 def _described(docs: DataFrame, id_col: str, text_col: str, width: int, share: int) -> DataFrame:
-    """``id``, number of shingles ``n``, ``digest`` of the set (null: empty) and
-    its region ``keys``, which only the first of equal sets in a task carries."""
-    if 100 * 5 > 7 * share:
-        raise ValueError("share must be at least 72, so that linked sets lie in neighbouring size classes")
+    """``id``, number of shingles ``n``, ``digest`` of the set (null: empty), ``point``,
+    its first 64 bits, and the ``keys`` that may name its regions but for ``spare`` ones.
+    Only the first of equal sets in a task carries keys."""
 
     def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         arena, seen = WordArena(_hash_words), set()
@@ -182,46 +154,112 @@ def _described(docs: DataFrame, id_col: str, text_col: str, width: int, share: i
             for texts in batches(batch.column(1).to_pylist()):
                 sets = shingle_sets(arena, texts, width)
                 digests = [xxhash.xxh128_digest(s.tobytes()) if len(s) else None for s in sets]
-                fresh = []
+                keys, spares = [], []
                 for doc, digest, own in zip(batch.column(0)[row : row + len(texts)].to_pylist(), digests, sets):
                     first = doc is not None and digest is not None and digest not in seen
-                    fresh.append(own if first else own[:0])
+                    own, spare = pivot_candidates(own if first else own[:0], share)
+                    keys.append(own.tobytes())
+                    spares.append(spare)
                     if first:
                         seen.add(digest)
-                keys, counts = region_keys(fresh, share)
-                data = pa.Array.from_buffers(pa.binary(), len(sets), [
-                    None, pa.py_buffer(np.append(0, np.cumsum(counts) * 8).astype(np.int32).tobytes()), pa.py_buffer(keys.tobytes())])
+                points = [None if d is None else int.from_bytes(d[:8], "little", signed=True) for d in digests]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[row : row + len(texts)], pa.array(np.fromiter(map(len, sets), np.int64, len(sets))),
-                     pa.array(digests, pa.binary()), data], ["id", "n", "digest", "keys"])
+                     pa.array(digests, pa.binary()), pa.array(points, pa.int64()), pa.array(keys, pa.binary()), pa.array(spares, pa.int64())],
+                    ["id", "n", "digest", "point", "keys", "spare"])
                 row += len(texts)
 
-    return docs.select(F.col(id_col).cast("long"), text_col).mapInArrow(run, "id long, n long, digest binary, keys binary")
-
-
-def _region_edges(points: DataFrame) -> DataFrame:
-    """Each document with the first one of every region it belongs to."""
-
-    def spread(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rows:
-            keys = batch.column(1)
-            sizes = np.fromiter((len(k.as_buffer()) // 8 for k in keys), np.int64, len(keys))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.frombuffer(b"".join(keys.to_pylist()), np.int64)), pa.array(np.repeat(batch.column(0).to_numpy(), sizes))], ["key", "id"])
-
-    def first(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, head = np.empty(0, np.int64), np.empty(0, np.int64)  # the region that a batch may continue
-        for batch in rows:
-            keys = np.concatenate([key, batch.column(0).to_numpy()])
-            ids = np.concatenate([head, batch.column(1).to_numpy()])
-            starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-            heads = np.repeat(ids[starts], np.diff(np.append(starts, len(keys))))
-            key, head = keys[-1:], heads[-1:]
-            edges = np.unique(np.column_stack([ids, heads])[ids != heads], axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(edges[:, 0]), pa.array(edges[:, 1])], ["a", "b"])
-
-    regions = points.select("id", "keys").mapInArrow(spread, "key long, id long")
-    return regions.repartition("key").sortWithinPartitions("key", "id").mapInArrow(first, "a long, b long").distinct()
+    return docs.select(F.col(id_col).cast("long"), text_col).mapInArrow(
+        run, "id long, n long, digest binary, point long, keys binary, spare long")
+
+
+def _starts(values: np.ndarray) -> np.ndarray:
+    """Where runs of equal values start."""
+    return np.flatnonzero(np.append(True, values[1:] != values[:-1])) if len(values) else np.empty(0, np.int64)
+
+
+def _spread(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each key of each point as a row."""
+    for batch in rows:
+        keys = batch.column(1).to_pylist()
+        sizes = np.fromiter((len(k) // 8 for k in keys), np.int64, len(keys))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.frombuffer(b"".join(keys), np.int64)), pa.array(np.repeat(batch.column(0).to_numpy(), sizes))], ["key", "point"])
+
+
+def _shared_keys(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The keys of several points, with the number of their points up to ``FREQUENT``.
+    Rows come sorted; a task holds at most that many rows of a key beside a batch."""
+    key, point, frequent = np.empty(0, np.int64), np.empty(0, np.int64), None
+
+    def found(keys, points, counts):
+        there = counts > 1
+        return pa.RecordBatch.from_arrays([pa.array(points[there]), pa.array(counts[there]), pa.array(keys[there])], ["point", "df", "key"])
+
+    last = None
+    for batch in rows:
+        new_key, new_point = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+        if not len(new_key):
+            continue
+        # Equal sets of several tasks repeat their rows.
+        fresh = np.append((new_key[0], new_point[0]) != last, (new_key[1:] != new_key[:-1]) | (new_point[1:] != new_point[:-1]))
+        last = (new_key[-1], new_point[-1])
+        key, point = np.concatenate([key, new_key[fresh]]), np.concatenate([point, new_point[fresh]])
+        if not len(key):
+            continue
+        starts = _starts(key)
+        sizes = np.diff(np.append(starts, len(key)))
+        counts = np.minimum(np.repeat(sizes, sizes), FREQUENT)
+        if frequent is not None:
+            counts[key == frequent] = FREQUENT
+        whole = starts[-1]  # the last key may go on in the next batch
+        if counts[-1] == FREQUENT:
+            frequent, whole = key[-1], len(key)
+        yield found(key[:whole], point[:whole], counts[:whole])
+        key, point = key[whole:], point[whole:]
+    yield found(key, point, np.full(len(key), len(key)))
+
+
+def _rarest_keys(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The keys that name regions of each point.  A point's rows come together, by
+    count; the first ones, with count 0, hold the number of keys to leave out."""
+    held = [np.empty(0, np.int64)] * 3
+
+    def chosen(point, df, key):
+        starts = _starts(point)
+        sizes = np.diff(np.append(starts, len(point)))
+        kept = (df > 0) & (np.arange(len(point)) < np.repeat(starts + sizes - key[starts], sizes))
+        return pa.RecordBatch.from_arrays([pa.array(key[kept]), pa.array(point[kept])], ["key", "point"])
+
+    for batch in rows:
+        held = [np.concatenate([h, c.to_numpy()]) for h, c in zip(held, batch.columns)]
+        if len(held[0]):
+            whole = _starts(held[0])[-1]
+            yield chosen(*(h[:whole] for h in held))
+            held = [h[whole:] for h in held]
+    yield chosen(*held)
+
+
+def _first_of_region(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each point with the first one of every region it belongs to."""
+    key, head = np.empty(0, np.int64), np.empty(0, np.int64)  # the region that a batch may continue
+    for batch in rows:
+        keys = np.concatenate([key, batch.column(0).to_numpy()])
+        points = np.concatenate([head, batch.column(1).to_numpy()])
+        starts = _starts(keys)
+        heads = np.repeat(points[starts], np.diff(np.append(starts, len(keys))))
+        key, head = keys[-1:], heads[-1:]
+        edges = np.unique(np.column_stack([points, heads])[points != heads], axis=0)
+        yield pa.RecordBatch.from_arrays([pa.array(edges[:, 0]), pa.array(edges[:, 1])], ["a", "b"])
+
+
+def _region_edges(placed: DataFrame) -> DataFrame:
+    """Edges ``a``, ``b`` that connect the points of every region."""
+    keys = placed.select("point", "keys").mapInArrow(_spread, "key long, point long")
+    shared = keys.repartition("key").sortWithinPartitions("key", "point").mapInArrow(_shared_keys, "point long, df long, key long")
+    shared = shared.union(placed.select("point", F.lit(0).cast("long"), "spare"))
+    named = shared.repartition("point").sortWithinPartitions("point", "df", "key").mapInArrow(_rarest_keys, "key long, point long")
+    return named.repartition("key").sortWithinPartitions("key", "point").mapInArrow(_first_of_region, "a long, b long").distinct()
 
 
 def _resolve(share: int, width: int):
@@ -261,12 +299,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     described = _stored(_described(docs, id_col, text_col, width, share), "shingle-sets")
     # Equal sets are one point; its least id stands for it.
     points = described.where("digest is not null and id is not null").groupBy("digest").agg(
-        F.min("id").alias("id"), F.count("*").alias("copies"), F.first("n").alias("n"))
+        F.min("id").alias("id"), F.count("*").alias("copies"), F.first("n").alias("n"), F.first("point").alias("point"))
     points = _stored(points, "points")
-    placed = described.where(F.octet_length("keys") > 0)
-    copies = placed.select(F.col("id").alias("a"), "digest").join(points.select(F.col("id").alias("b"), "digest"), "digest")
-    coarse = components(_region_edges(placed).union(copies.where("a <> b").select("a", "b")), "a", "b")
-    members = _stored(coarse.join(points.select(F.col("id").alias("node"), "n"), "node"), "members")
+    coarse = components(_region_edges(described.where(F.octet_length("keys") > 0)), "a", "b")
+    coarse = coarse.select(F.col("node").alias("point"), "component")
+    members = _stored(coarse.join(points.select("point", F.col("id").alias("node"), "n"), "point").drop("point"), "members")
 
     # Regions beyond one task's memory are cut into blocks, and each pair of blocks is joined.
     sizes = members.groupBy("component").agg(F.sum("n").alias("n"))
