@@ -175,7 +175,10 @@ class Panel:
         rows = cleaning.with_category_totals(self.resolved)
         rows = self._in_window(rows, drop_bad=True)
         rows = cleaning.drop_excluded(rows, self.rules.exclusion_tests)
-        rows = cleaning.apply_patches(rows, self.rules.patch_columns)
+        # Peer figures and reports show these two as stored; no average depends on them.
+        stored = {f"stored_{c}": F.col(c) for c in ("alos", "guaranteed_minimum")}
+        rows = cleaning.apply_patches(rows.withColumns(stored), self.rules.patch_columns)
+        rows = rows.drop("alos", "guaranteed_minimum").withColumnsRenamed({c: c.removeprefix("stored_") for c in stored})
         rows = cleaning.with_category_totals(rows.drop("adp_sec", "adp_gen", "adp_threat", "adp_any", "adp_total"))
         # Every other column is the stored content or a function of it, so
         # grouping on all of them keeps one row per repeated line; partial
