@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adpanel.schema import INGESTED_DDL, conform
-from adpanel.sources import workbooks
+from adpanel.session import new_run_dir, stored_once
+from adpanel.sources import workbooks, xlsx
 from adpanel.sources.tables import Tables
 
 
@@ -51,3 +53,27 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         "pull_date date, measure string, blank_count bigint, text_count bigint, value_count bigint, "
         "all_whole boolean",
     )
+
+
+def load_archive(files: DataFrame, out_dir: str) -> DataFrame:
+    """Load ``.xlsx`` files ``(file_name, content)`` and return their typed lines.
+
+    The lines are written to ``out_dir/lines`` by release date, the files that give none to
+    ``out_dir/quarantine`` with the reason.  Every file is parsed once."""
+    grid = stored_once(xlsx.grids(files), "workbook-grid")
+    facts = stored_once(workbooks.file_facts(grid), "workbook-facts")
+    lines = conform(workbooks.typed_rows(workbooks.data_rows(grid, facts)), INGESTED_DDL)
+    lines.write.partitionBy("pull_date").parquet(f"{out_dir}/lines")
+    lines = files.sparkSession.read.schema(INGESTED_DDL).parquet(f"{out_dir}/lines")
+    empty = files.select("file_name").join(lines, "file_name", "left_anti")
+    reasons = workbooks.quarantine(grid, files, facts)
+    empty.join(reasons, "file_name", "left").select(
+        "file_name", F.coalesce("reason", F.lit("no_data_rows")).alias("reason")
+    ).write.parquet(f"{out_dir}/quarantine")
+    return lines
+
+
+def load_workbook_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed facility lines from archived workbooks as they were published."""
+    files = Tables(spark, data_dir).workbook_files
+    return conform(load_archive(files, out_dir or new_run_dir(spark, "workbook-archive")), INGESTED_DDL)

@@ -136,8 +136,9 @@ def single_appearance(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- index
 
 
-def _index_entries(p: Panel, prior: DataFrame) -> DataFrame:
+def _index_entries(p: Panel) -> DataFrame:
     """Index entries (without the notes entry and without positions)."""
+    prior = p.tables.prior_index
     lpe = _latest_per_entity(p).where(F.col("backward_adp").isNotNull())
     entries = lpe.select(
         F.upper("name").alias("name"),
@@ -165,29 +166,40 @@ def _notes_entry(spark: SparkSession) -> DataFrame:
     )
 
 
-def build_index(p: Panel, prior: DataFrame) -> DataFrame:
-    """The published index: the notes entry at position 0, then entries by
-    name and code.  The index has one row per facility code, so numbering it
-    in one ordered pass is cheap next to the series it summarises."""
-    entries = _index_entries(p, prior).select(
+def _in_ranges(p: Panel) -> DataFrame:
+    """Index entries in ranges of their order.  The number of a range is stored with its
+    entries, since a second run of the same plan may cut the ranges elsewhere."""
+    entries = _index_entries(p).select(
         "name", "city", "state", "zip", "detloc", "filename", "latest_update", "current_interval_adp"
     )
-    numbered = entries.withColumn("position", F.row_number().over(Window.orderBy("name", "detloc")))
+    return entries.repartitionByRange("name", "detloc").withColumn("__range", F.spark_partition_id())
+
+
+def build_index(p: Panel) -> DataFrame:
+    """The published index: the notes entry at position 0, then entries by name and code.
+    Ranges are numbered side by side, each from the number of entries before it."""
+    entries = p.once("index_ranges", _in_ranges)
+    before = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = entries.groupBy("__range").count().select(
+        "__range", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("__start")
+    )
+    place = F.row_number().over(Window.partitionBy("__range").orderBy("name", "detloc"))
+    numbered = entries.join(starts, "__range").withColumn("position", F.col("__start") + place)
     notes = _notes_entry(p.spark).withColumn("position", F.lit(0))
-    return conform(numbered.unionByName(notes), INDEX_COLUMNS)
+    return conform(numbered.drop("__range", "__start").unionByName(notes), INDEX_COLUMNS)
 
 
 def entity_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published facility index, after the fixed notes entry."""
     p = Panel.of(spark, data_dir)
-    return build_index(p, p.tables.prior_index)
+    return build_index(p)
 
 
 def index_additions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current index entries that the previous index did not hold."""
     p = Panel.of(spark, data_dir)
     prior = p.tables.prior_index
-    idx = build_index(p, prior).where(F.col("detloc") != NOTES_CODE)
+    idx = build_index(p).where(F.col("detloc") != NOTES_CODE)
     idx = idx.join(prior.select("detloc").distinct(), "detloc", "left_anti")
     idx = with_scalars(idx, p.latest_date).where(F.col("latest_update") == iso_date("max_date"))
     return conform(
@@ -239,7 +251,7 @@ def _enrich(entries: DataFrame, operators: DataFrame) -> DataFrame:
 def enrich_operator(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index entries with owner, operator and institutional type."""
     p = Panel.of(spark, data_dir)
-    out = _enrich(build_index(p, p.tables.prior_index), p.tables.operators)
+    out = _enrich(build_index(p), p.tables.operators)
     return conform(
         out, "detloc string, name string, owner string, operator string, institutional_type string"
     )
@@ -248,7 +260,7 @@ def enrich_operator(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_operator(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index entries without any owner, operator or institutional type."""
     p = Panel.of(spark, data_dir)
-    out = _enrich(build_index(p, p.tables.prior_index), p.tables.operators).where(
+    out = _enrich(build_index(p), p.tables.operators).where(
         (F.col("detloc") != NOTES_CODE)
         & F.col("owner").isNull()
         & F.col("operator").isNull()
@@ -260,7 +272,7 @@ def missing_operator(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index entries whose name is shared with another entry."""
     p = Panel.of(spark, data_dir)
-    idx = build_index(p, p.tables.prior_index)
+    idx = build_index(p)
     counts = idx.groupBy("name").agg(F.count(F.lit(1)).alias("n_occurrences")).where(F.col("n_occurrences") > 1)
     return conform(idx.join(counts, "name", "inner"), "detloc string, name string, city string, n_occurrences bigint")
 

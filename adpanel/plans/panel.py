@@ -18,7 +18,7 @@ from adpanel.operators import cleaning, intervals, resolve
 from adpanel.operators.joins import bounded_broadcast
 from adpanel.operators.rules import Rules
 from adpanel.schema import LEVELS, STATUS
-from adpanel.session import new_run_dir
+from adpanel.session import stored_once
 from adpanel.sources.sinks import files_signature
 from adpanel.sources.tables import Tables, table_path
 
@@ -76,32 +76,20 @@ class Panel:
         return panel
 
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings | None = None,
-                 lines: DataFrame | None = None, materialize: bool = True):
+                 lines: DataFrame | None = None):
         self.spark = spark
         self.tables = Tables(spark, data_dir)
         self.settings = settings or Settings()
         self._lines = lines
-        self.materialize = materialize
         self._derived: dict[str, DataFrame] = {}
 
-    def _stored_once(self, df: DataFrame) -> DataFrame:
-        """Write a table that several branches of a plan read to the shared
-        checkpoint folder and read it back, so it is computed once and the
-        plans built on it stay short.  Parquet lets every reader take only the
-        columns and row groups it needs, and survives the loss of executors."""
-        if not self.materialize:
-            return df
-        path = new_run_dir(self.spark, "panel")
-        df.write.parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
-
     def once(self, name: str, build) -> DataFrame:
         """A derived table that several queries read, built by
         ``build(panel)`` on first use and stored once per panel.  Meant for
         tables with about one row per code (or per code and release), which
         are cheap to store and expensive to rebuild inside every plan."""
         if name not in self._derived:
-            self._derived[name] = self._stored_once(build(self))
+            self._derived[name] = stored_once(build(self), "panel")
         return self._derived[name]
 
     # ---- stored lines -------------------------------------------------
@@ -115,7 +103,7 @@ class Panel:
         """One row per distinct stored line: the clean layer every other
         table starts from, stored once so the de-duplicating shuffle of the
         stored history runs once per panel."""
-        return self._stored_once(cleaning.distinct_lines(self.stored))
+        return stored_once(cleaning.distinct_lines(self.stored), "panel")
 
     @cached_property
     def rules(self) -> Rules:
@@ -127,7 +115,7 @@ class Panel:
         """Distinct raw identities with their cleaned form.  Four branches of
         the crosswalk and the code map read it, so it is stored once instead
         of re-aggregating the stored lines for each."""
-        return self._stored_once(resolve.identity_map(self.stored))
+        return stored_once(resolve.identity_map(self.stored), "panel")
 
     @cached_property
     def identities(self) -> DataFrame:
@@ -141,12 +129,12 @@ class Panel:
 
     @cached_property
     def crosswalk(self) -> DataFrame:
-        return self._stored_once(resolve.build_crosswalk(self.crosswalk_before_deny, self.rules.denials))
+        return stored_once(resolve.build_crosswalk(self.crosswalk_before_deny, self.rules.denials), "panel")
 
     @cached_property
     def codes(self) -> DataFrame:
         """Raw identity -> code map; small next to the lines, stored once."""
-        return self._stored_once(resolve.code_map(self.id_map, self.crosswalk))
+        return stored_once(resolve.code_map(self.id_map, self.crosswalk), "panel")
 
     @cached_property
     def resolved(self) -> DataFrame:
@@ -157,7 +145,7 @@ class Panel:
         code map has one row per distinct raw identity; it is broadcast after
         a row-count check, so the lines are never shuffled for this join, and
         joined by shuffle when it is too large."""
-        return self._stored_once(resolve.attach_codes(self.lines, bounded_broadcast(self.codes)))
+        return stored_once(resolve.attach_codes(self.lines, bounded_broadcast(self.codes)), "panel")
 
     # ---- series inputs ------------------------------------------------
     def _in_window(self, df: DataFrame, drop_bad: bool) -> DataFrame:
@@ -193,7 +181,7 @@ class Panel:
     @cached_property
     def total(self) -> DataFrame:
         """The total interval series with diagnostics columns, stored once."""
-        return self._stored_once(intervals.total_series(self.total_rows, "adp", diagnostics=True))
+        return stored_once(intervals.total_series(self.total_rows, "adp", diagnostics=True), "panel")
 
     @cached_property
     def sub_rows(self) -> DataFrame:
@@ -206,11 +194,11 @@ class Panel:
 
     @cached_property
     def subpopulation(self) -> DataFrame:
-        return self._stored_once(intervals.subpopulation_series(self.sub_rows, SUBPOPULATION_MEASURES))
+        return stored_once(intervals.subpopulation_series(self.sub_rows, SUBPOPULATION_MEASURES), "panel")
 
     @cached_property
     def mandatory(self) -> DataFrame:
-        return self._stored_once(intervals.mandatory_series(self.sub_rows, ("adp", "mandatory")))
+        return stored_once(intervals.mandatory_series(self.sub_rows, ("adp", "mandatory")), "panel")
 
     # ---- derived anchors ----------------------------------------------
     @cached_property

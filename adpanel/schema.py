@@ -31,6 +31,7 @@ SCHEMAS: dict[str, str] = {
     "release_files": (
         "file_name string, modified_at timestamp, n_bytes bigint, sheet_names array<string>"
     ),
+    "workbook_files": "file_name string, content binary",
     "code_registry": "detloc string, name string, address string, city string, state string",
     "operators": (
         "detloc string, name string, owner string, operator string, institutional_type string"

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
@@ -54,3 +54,14 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the shared folder for one run's outputs."""
     return os.path.join(shared_dir(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def stored_once(df: DataFrame, label: str) -> DataFrame:
+    """Write a table that several plans read to the shared folder and read it back.
+
+    It is computed once, later plans start from its files, and Spark knows its true size
+    when it chooses a join.  Parquet lets each reader take only the columns and row groups
+    it needs, and survives the loss of executors."""
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -58,11 +58,15 @@ def current_version(spark: SparkSession, root: str) -> str | None:
     return versions[-1]
 
 
+def version_stamp() -> str:
+    """A unique name that sorts after those made before."""
+    return f"v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
 def write_version(df: DataFrame, root: str, fmt: str = "parquet", partition_by: list[str] | None = None,
                   options: dict | None = None) -> str:
     """Write ``df`` as a new version of the table at ``root``; return its path."""
-    stamp = f"v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    path = root.rstrip("/") + "/" + stamp
+    path = root.rstrip("/") + "/" + version_stamp()
     w = df.write.mode("errorifexists").format(fmt)
     if partition_by:
         w = w.partitionBy(*partition_by)
