@@ -12,6 +12,12 @@ def id_remainder(id_col: str, divisor: int) -> Column:
     return F.crc32(F.coalesce(F.col(id_col).cast("string"), F.lit("")).cast("binary")) % divisor
 
 
+def known_labels(labels: DataFrame, label_col: str, id_col: str = "doc_id") -> DataFrame:
+    """``labelled_id`` and ``label``, one row for each id.  Labels other than 0 and 1 are left out."""
+    known = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull())
+    return known.groupBy(F.col(id_col).alias("labelled_id")).agg(F.min(label_col).alias("label"))
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, per_class: int,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id``, ``text`` and ``label`` of about ``per_class`` documents of either
@@ -19,8 +25,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, per_clas
 
     Labels other than 0 and 1 are left out.  Only the chosen ids, bounded by
     ``per_class``, are broadcast; the texts never move."""
-    known = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull())
-    known = known.groupBy(F.col(id_col).alias("labelled_id")).agg(F.min(label_col).alias("label"))
+    known = known_labels(labels, label_col, id_col)
     sizes = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
     place = F.pmod(F.xxhash64("labelled_id"), F.lit(1_000_000)) / 1_000_000.0
     chosen = [(F.col("label") == c) & (place < min(1.0, per_class / n)) for c, n in sizes.items()]

@@ -77,3 +77,13 @@ def test_classifiers_on_held_out_documents(spark, odd_docs):
         scores = [r.p for r in module.with_score(odd_docs, model, score_col="p").collect()]
         assert len(scores) == odd_docs.count() and all(0 <= s <= 1 for s in scores)
         assert {r.score for r in module.with_score(docs, module.fit(docs, known.limit(0))).collect()} == {0.5}
+
+
+def test_toxic_words_of_every_labelled_document_count(spark):
+    # Made-up insults; each toxic document has its own.
+    insults = ["".join(RNG.choices("qvwxyz", k=9)) for _ in range(200)]
+    rows = [(i, " ".join(_prose(30) + ([insults[i]] * 3 if i < 200 else [])), int(i < 200)) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(docs, docs, per_class=50)
+    ratios = model.models.encode(insults)[0].reshape(-1, 2)[:, 0]
+    assert (ratios > 5000).all()
