@@ -5,7 +5,8 @@ characters per tag, lowered by the share of its characters and tags that belong
 to links.  Running text is dense, menus are not.  The node whose children have the
 largest sum of densities holds the article; its ancestors are taken in as long as
 they are at least as dense as the body and add text rather than links, so that a
-heading beside the text block is kept.  Parts that declare themselves as navigation, adverts, forms,
+heading beside the text block is kept.  Other blocks of running text outside it, as
+on pages that divide an article among several containers, are kept too.  Parts that declare themselves as navigation, adverts, forms,
 comments and the like never count.
 
 Defined results: a null, empty or text-free page gives an empty text.  Unclosed,
@@ -25,6 +26,8 @@ from pyspark.sql import functions as F
 
 #: An ancestor is taken in if at most this share of the text it adds is linked.
 LINK_SHARE = 0.3
+#: Further blocks have at least this share of the page's characters per tag.
+BLOCK_SHARE = 0.5
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small "
@@ -170,9 +173,19 @@ def extract(html: str | None) -> str:
             break
         node = up
 
+    above, up = set(), parent[node]
+    while up >= 0:
+        above.add(up)
+        up = parent[up]
+
+    def is_block(i: int) -> bool:
+        """Whether node i is running text, in an article element if the best block is."""
+        return (tag[i] not in INLINE and not out[i] and i not in above and in_article[i] == in_article[node]
+                and chars[i] * max(tags[body], 1) >= BLOCK_SHARE * chars[body] * max(tags[i], 1) and link_chars[i] <= LINK_SHARE * chars[i])
+
     inside = [False] * n
     for i in range(n):
-        inside[i] = i == node or i > 0 and inside[parent[i]]
+        inside[i] = i == node or i > 0 and (inside[parent[i]] or is_block(i))
     blocks, block = [], []
     for i, text in tree.parts:
         if text is None:

@@ -15,6 +15,13 @@ def test_article_without_what_surrounds_it():
     assert main_text.extract(page) == "Title\nFirst é para, long enough to read.\nSecond para, also long enough."
 
 
+def test_article_in_several_containers():
+    blocks = ["".join(f"<p>{word * 100}</p>" for word in words) for words in (("one ", "two ", "three "), ("four ", "five ", "six "))]
+    page = "<body><div><a href=x>Home</a> <a href=y>News</a></div>" + "".join(f"<div>{b}</div>" for b in blocks) + "<div>Copyright</div></body>"
+    assert [line.split()[0] for line in main_text.extract(page).split("\n")] == ["one", "two", "three", "four", "five", "six"]
+
+
+
 def test_odd_pages():
     assert [main_text.extract(p) for p in (None, "", "plain", "<p>a<br>b", "<p>x</p><a hre", "<script>1</script>")] == ["", "", "plain", "a b", "x", ""]
 
