@@ -52,13 +52,14 @@ _CUT_TAG = re.compile(r"<[a-zA-Z/!][^<>]*\Z")  # a tag that the end of the page
 
 
 class _Tree(HTMLParser):
-    """Flat tree: node i has ``tag[i]``, ``parent[i]`` and ``around[i]``;
+    """Flat tree: node i has ``tag[i]``, ``parent[i]`` and ``around[i]``,
+    with ``named[i]`` if its attributes say so;
     ``parts`` holds (node, text) and (node, None) for block borders, in page
     order.  Children always follow their parent."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.tag, self.parent, self.around = ["#page"], [-1], [False]
+        self.tag, self.parent, self.around, self.named = ["#page"], [-1], [False], [False]
         self.parts: list[tuple[int, str | None]] = []
         self.open = [0]
 
@@ -71,7 +72,8 @@ class _Tree(HTMLParser):
         node = len(self.tag)
         self.tag.append(tag)
         self.parent.append(self.open[-1])
-        self.around.append(tag in DROPPED or _is_around(attrs))
+        self.named.append(_is_around(attrs))
+        self.around.append(tag in DROPPED or self.named[-1])
         if tag not in VOID:
             self.open.append(node)
 
@@ -127,6 +129,17 @@ def extract(html: str | None) -> str:
     holds = [t in ("article", "main", "h1") for t in tag]
     for i in range(n - 1, 0, -1):
         holds[parent[i]] |= holds[i]
+    # So is a form around most of the page's text; only its controls are left out.
+    if "form" in tag:
+        size = [0] * n
+        for i, text in tree.parts:
+            size[i] += len(text or "")
+        for i in range(n - 1, 0, -1):
+            if tag[i] == "form" or not tree.around[i]:
+                size[parent[i]] += size[i]
+        for i in range(n):
+            wraps = tag[i] == "form" and (holds[i] or not tree.named[i] and 2 * size[i] > size[0])
+            tree.around[i] = tree.around[i] and not wraps
     out = [False] * n
     in_article, in_link = [False] * n, [False] * n
     for i in range(1, n):

@@ -22,6 +22,14 @@ def test_article_in_several_containers():
 
 
 
+def test_page_inside_a_form():
+    text = "<p>" + "A sentence to read. " * 9 + "</p>"
+    for start, want in (("<h1>Title</h1>", "Title\n"), ("", "")):
+        page = f"<body><form id=main-form>{start}{text}<select><option>x</select><button>Send</button></form><form>Search</form></body>"
+        assert main_text.extract(page) == want + ("A sentence to read. " * 9).strip()
+
+
+
 def test_odd_pages():
     assert [main_text.extract(p) for p in (None, "", "plain", "<p>a<br>b", "<p>x</p><a hre", "<script>1</script>")] == ["", "", "plain", "a b", "x", ""]
 
