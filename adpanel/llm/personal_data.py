@@ -45,6 +45,12 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}\b")
+#: Characters of an account number by country.
+_IBAN_LENGTHS = {code: int(length) for length, codes in (line.split(":") for line in (
+    "15:NO", "16:BE", "18:DK FI FK FO GL NL SD", "19:MK SI", "20:AT BA EE KZ LT LU MN XK", "21:CH HR LI LV",
+    "22:BG BH CR DE GB GE IE ME RS VA", "23:AE GI IL IQ OM SO TL", "24:AD CZ ES MD PK RO SA SE SK TN VG", "25:LY PT ST",
+    "26:IS TR", "27:BI DJ FR GR IT MC MR SM", "28:AL AZ BY CY DO GT HN HU LB NI PL SV", "29:BR EG PS QA UA", "30:JO KW MU YE",
+    "31:MT SC", "32:LC", "33:RU")) for code in codes.split()}
 _LOCAL_PHONE = re.compile(r"(?<![0-9+.-])(?:\([0-9]{2,5}\) ?|0[0-9]{1,4}[ /-])[0-9]{3,4}(?:[ -]?[0-9]{2,4}){1,2}(?![0-9])")
 
 
@@ -59,6 +65,29 @@ def mod97(account: str) -> bool:
     return int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
 
 
+def _account_end(candidate: str) -> int:
+    """Where the account number at the start of ``candidate`` ends; 0 if there is none.
+    Numbers and words in capitals may follow it.  Where the country's length is not
+    known, the longest run of words that passes the check sum counts."""
+    length = _IBAN_LENGTHS.get(candidate[:2])
+    end = len(candidate)
+    while end > 0:
+        account = candidate[:end].replace(" ", "")
+        if (len(account) == length if length else len(account) >= 15) and mod97(account):
+            return end
+        end = candidate.rfind(" ", 0, end)
+    return 0
+
+
+def _ibans(text: str) -> Iterator[tuple[int, int]]:
+    m = _IBAN.search(text)
+    while m:
+        end = _account_end(m[0])
+        if end:
+            yield m.start(), m.start() + end
+        m = _IBAN.search(text, m.start() + (end or 1))
+
+
 def _digits(text: str) -> str:
     return "".join(c for c in text if c in "0123456789")
 
@@ -88,9 +117,8 @@ def _found(text: str) -> Iterator[tuple[str, int, int]]:
     for m in _PHONE.finditer(text):
         if 9 <= len(_digits(m[0])) <= 15:
             yield "phone", *m.span()
-    for m in _IBAN.finditer(text):
-        if mod97(m[0].replace(" ", "")):
-            yield "iban", *m.span()
+    for start, end in _ibans(text):
+        yield "iban", start, end
     for m in _LOCAL_PHONE.finditer(text):
         yield "local_phone", *m.span()
 

@@ -60,6 +60,15 @@ def test_masking_and_context():
     assert personal_data.find_spans("room 030 123 4567") == []
 
 
+def test_account_numbers_before_other_capitals():
+    # Made-up bank accounts.
+    german, british = "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32"
+    for text in (f"{german} BIC COBADEFFXXX", f"{german} {british}", f"{german.replace(' ', '')} 12 MAY", f"AB12 {german}"):
+        found = [text[start:end] for kind, start, end, _ in personal_data.find_spans(text) if kind == "iban"]
+        assert found == [x for x in (german, german.replace(" ", ""), british) if x in text]
+
+
+
 def test_fingerprints_of_edited_and_following_texts(spark, odd_docs):
     texts = [f"Paragraph {i} speaks of item {i * 7}, then of {i * 13}.\nIt ends, for once, with {i}." for i in range(40)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
