@@ -325,6 +325,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     linked = regions.mapInArrow(_resolve(share, width), "id long, component long")
     if n_large:
         linked = components(linked, "id", "component").select(F.col("node").alias("id"), "component")
+    else:  # rows that repeat an id come once each
+        linked = linked.groupBy("id").agg(F.min("component").alias("component"))
 
     # Only points with copies or neighbours change the id of a document.
     changed = points.select("digest", "id", "copies").join(linked, "id", "left").where("copies > 1 or component < id")

@@ -56,6 +56,18 @@ def test_near_duplicates_of_odd_rows(odd_docs):
     assert jaccard_join.near_duplicates(odd_docs.limit(0)).count() == 0
 
 
+def _near_copies():
+    words = _prose(300)
+    return " ".join(words), " ".join(words[:-1] + ["other"])
+
+
+def test_repeated_row_with_a_near_neighbour(spark):
+    text, near = _near_copies()
+    docs = spark.createDataFrame([(1, text), (1, text), (2, near)], "doc_id long, text string")
+    for region in (8_000_000, 200):
+        assert [r.component_id for r in jaccard_join.near_duplicates(docs, region_shingles=region).collect()] == [1, 1, 1]
+
+
 def test_classifiers_on_held_out_documents(spark, odd_docs):
     # Made-up insults and junk stand in for toxic and poor documents.
     rows = []
