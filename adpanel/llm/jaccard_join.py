@@ -336,8 +336,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def keep_one(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = WORDS, share: int = SHARE) -> DataFrame:
-    """The documents without near duplicates: of each component, the one with the
-    least id stays.  Documents without an id, and all columns, are kept."""
-    found = near_duplicates(docs, id_col, text_col, width, share)
-    gone = found.where(F.col("component_id") < F.col(id_col)).select(F.col(id_col).alias("gone_id")).distinct()
-    return docs.join(gone, F.col(id_col) == F.col("gone_id"), "left_anti")
+    """The documents without near duplicates: of each component, one row with the least
+    id stays, or one without an id if none has any.  All columns are kept.
+
+    Ids may be missing or repeated, so rows are numbered and compared by number."""
+    rows = _stored(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered-rows")
+    found = near_duplicates(rows, "__row", text_col, width, share)
+    copies = _stored(found.where("component_id < __row").select("__row", "component_id"), "copies")
+    members = copies.union(copies.select("component_id", "component_id").distinct())
+    members = rows.select("__row", F.col(id_col).alias("id")).join(members, "__row")
+    stays = members.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", "__row"))["__row"].alias("stays"))
+    gone = members.join(stays, "component_id").where("__row != stays").select("__row")
+    return rows.join(gone, "__row", "left_anti").select(*docs.columns)

@@ -68,6 +68,14 @@ def test_repeated_row_with_a_near_neighbour(spark):
         assert [r.component_id for r in jaccard_join.near_duplicates(docs, region_shingles=region).collect()] == [1, 1, 1]
 
 
+def test_one_row_of_each_component_stays(spark):
+    (text, near), other, unnamed = _near_copies(), " ".join(_prose(50)), " ".join(_prose(50))
+    rows = [(5, near), (5, other), (1, text), (1, text), (None, unnamed), (None, unnamed), (None, text)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = sorted(((r.doc_id, r.text) for r in jaccard_join.keep_one(docs).collect()), key=str)
+    assert kept == sorted([(5, other), (1, text), (None, unnamed)], key=str)
+
+
 def test_classifiers_on_held_out_documents(spark, odd_docs):
     # Made-up insults and junk stand in for toxic and poor documents.
     rows = []
