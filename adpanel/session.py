@@ -65,3 +65,19 @@ def stored_once(df: DataFrame, label: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class RunTable:
+    """A table that this run writes to a new folder and removes when it is done with it."""
+
+    def __init__(self, df: DataFrame, label: str, partition_by: str | None = None):
+        spark = df.sparkSession
+        self._path = new_run_dir(spark, label)
+        df.write.parquet(self._path, partitionBy=partition_by)
+        self.df = spark.read.schema(df.schema).parquet(self._path)
+
+    def discard(self) -> None:
+        """Remove the table; no plan may read it after this."""
+        sc = self.df.sparkSession.sparkContext
+        path = sc._jvm.org.apache.hadoop.fs.Path(self._path)
+        path.getFileSystem(sc._jsc.hadoopConfiguration()).delete(path, True)
