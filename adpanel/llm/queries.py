@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpanel.llm import jaccard_join, line_dedup, main_text, merkle, personal_data, phrase_index, piece_counts, pieces, quality, token_files, toxicity
+from adpanel.llm import collocations, jaccard_join, line_dedup, main_text, merkle, personal_data, phrase_index, piece_counts, pieces, quality, token_files, toxicity
 from adpanel.llm.labels import id_remainder
 from adpanel.session import new_run_dir
 
@@ -136,3 +136,8 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document once lines that documents repeat stay in one only."""
     docs = line_dedup.drop_repeated_lines(read(spark, data_dir, "documents").select("doc_id", "text"))
     return docs.select("doc_id", "n_lines", "n_dropped", sha256(F.coalesce("text", F.lit(""))).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest collocations of each language."""
+    return collocations.collocations(read(spark, data_dir, "documents").select("lang", "text"))
