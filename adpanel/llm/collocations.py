@@ -19,17 +19,18 @@ language is ``und``; an empty corpus has no phrases.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
-from functools import cached_property
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adpanel.llm.words import DEFAULT_LIMIT, batches
+from adpanel.llm.words import batches
 from adpanel.session import RunTable, new_run_dir, stored_once
 
 #: Least occurrences and most words of a phrase, and phrases reported per language.
@@ -42,26 +43,15 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 COUNTS = "lang string, phrase string, size int, since int, slot int, n long"
 
 
-class Lexicon(dict):
-    """Numbers the words of a worker.  0 is the break between two pieces, 1 the
-    empty word between two blanks."""
-
-    def __init__(self):
-        super().__init__({b"\n": 0, b"": 1})
-        self.words, self.sums = [b"\n", b""], [0, 0]
-
-    def __missing__(self, word: bytes) -> int:
-        number = self[word] = len(self)
-        self.words.append(word)
-        self.sums.append(crc32(word))
-        return number
-
-    def numbers(self, texts: list[str]) -> np.ndarray:
-        """Word numbers of all texts with breaks between pieces and texts."""
-        data = "\n".join(texts).encode().lower().translate(_PLAIN).replace(b"\n", b" \n ")
-        words = data.split(b" ")
-        found = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
-        return found[found != 1]
+def to_block(texts: list[str]) -> tuple[bytes, bytes]:
+    """The different words of some texts, one a line, and the place of each word of the
+    texts among them; 0 is the break between two pieces or texts."""
+    places = defaultdict()
+    places.default_factory = places.__len__
+    places[b"\n"] = 0
+    words = "\n".join(texts).encode().lower().translate(_PLAIN).replace(b"\n", b" \n ").split(b" ")
+    numbers = np.fromiter(map(places.__getitem__, words), np.int32, len(words))
+    return b"\n".join(list(places)[1:]), numbers[numbers != places[b""]].tobytes()
 
 
 class Scanner:
@@ -72,47 +62,42 @@ class Scanner:
 
     def __init__(self, reached: np.ndarray, step: int, shards: int, max_words: int):
         self.reached, self.step, self.shards, self.max_words = reached, step, shards, max_words
-        self.shift = np.uint64(64 - int(len(reached)).bit_length() + 1)
-
-    def __getstate__(self):
-        return {k: v for k, v in self.__dict__.items() if k != "lexicon"}
+        self.shift = np.uint64(65 - len(reached).bit_length())
 
-    @cached_property
-    def lexicon(self) -> Lexicon:
-        return Lexicon()
+    def _since(self, slots: np.ndarray, since: np.ndarray) -> np.ndarray:
+        """The step from which phrases count, by the places and steps of the shorter
+        phrases that start at each word."""
+        reached = np.where(since < NEVER, self.reached[slots], NEVER)
+        later = np.maximum(reached[:-1], reached[1:]).astype(np.int32)
+        return later + (later < NEVER)
 
-    def _distinct(self, numbers: np.ndarray, at: np.ndarray, size: int) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-        """The different phrases of ``size`` words that start at ``at``: their text, one
-        place of each and how often they occur."""
-        key = numbers[at]
+    @staticmethod
+    def _distinct(numbers: np.ndarray, at: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """One place of each different phrase of ``size`` words that starts at ``at``, and
+        how often it occurs."""
+        key = numbers[at].astype(np.int64)
         for word in range(1, size):
             if word > 1:
                 key = np.unique(key, return_inverse=True)[1]
             key = key << 32 | numbers[at + word]
         _, first, counts = np.unique(key, return_index=True, return_counts=True)
-        first, text = at[first], self.lexicon.words.__getitem__
-        columns = [map(text, numbers[first + word].tolist()) for word in range(size)]
-        return list(map(b" ".join, zip(*columns))), first, counts
-
-    def count(self, lang: str, texts: list[str]) -> Iterator[pa.RecordBatch]:
-        """Rows of ``COUNTS``.  The empty phrase counts all words."""
-        if len(self.lexicon) > DEFAULT_LIMIT:
-            del self.lexicon
-        numbers = self.lexicon.numbers(texts)
-        sums = np.array(self.lexicon.sums, np.uint64)[numbers]
-        hashes = (sums + np.uint64(crc32(lang.encode()))) * _MIX
-        since = np.where(numbers > 0, 0, NEVER)
+        return at[first], counts
+
+    def count(self, lang: str, words: bytes, numbers: bytes) -> Iterator[pa.RecordBatch]:
+        """Rows of ``COUNTS`` for one block.  The empty phrase counts all words."""
+        words, numbers = [b"\n", *words.split(b"\n")], np.frombuffer(numbers, np.int32)
+        sums = np.fromiter(map(crc32, words), np.uint64, len(words))[numbers]
+        hashes, since = (sums + np.uint64(crc32(lang.encode()))) * _MIX, np.where(numbers > 0, 0, NEVER)
         if self.step < self.shards:
-            yield self._rows(lang, [b""], 0, np.zeros(1, np.int64), np.full(1, -1), np.array([np.count_nonzero(numbers)]))
+            yield self._rows(lang, [b""], 0, np.zeros(1), np.full(1, -1), np.array([np.count_nonzero(numbers)]))
         for size in range(1, self.max_words + 1):
             slots = (hashes >> self.shift).astype(np.int64)
             due = np.flatnonzero((since <= self.step) & (since > self.step - self.shards))
             if len(due):
-                phrases, at, counts = self._distinct(numbers, due, size)
-                yield self._rows(lang, phrases, size, since[at], slots[at], counts)
-            reached = np.where(since < NEVER, self.reached[slots], NEVER).astype(np.int64)
-            since = np.maximum(reached[:-1], reached[1:])
-            since += since < NEVER
+                at, counts = self._distinct(numbers, due, size)
+                columns = (map(words.__getitem__, numbers[at + word].tolist()) for word in range(size))
+                yield self._rows(lang, list(map(b" ".join, zip(*columns))), size, since[at], slots[at], counts)
+            since = self._since(slots, since)
             if not (since < NEVER).any():
                 return
             hashes = (hashes[:-1] + sums[size:]) * _MIX
@@ -126,17 +111,31 @@ class Scanner:
             ["lang", "phrase", "size", "since", "slot", "n"])
 
 
-def _scan(texts: DataFrame, scanner: Scanner) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(scanner)
-
+def _blocks(docs: DataFrame, shards: int, text_col: str, lang_col: str) -> DataFrame:
+    """All texts as blocks of numbered words, dealt to shards."""
     def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard = TaskContext.get().partitionId()
         for batch in rows:
             for lang in batch.column(0).unique().to_pylist():
                 own = batch.column(1).filter(pc.equal(batch.column(0), lang))
-                for some in batches(own.to_pylist(), 8_000_000):
-                    yield from shared.value.count(lang, some)
+                for texts in batches(own.to_pylist()):
+                    yield pa.RecordBatch.from_pylist([dict(zip(("lang", "words", "numbers", "shard"), (lang, *to_block(texts), shard % shards)))], schema)
+                    shard += 1
+
+    schema = pa.schema([("lang", pa.string()), ("words", pa.binary()), ("numbers", pa.binary()), ("shard", pa.int32())])
+    texts = docs.select(F.coalesce(lang_col, F.lit("und")), text_col).where(F.length(text_col) > 0)
+    return texts.mapInArrow(run, "lang string, words binary, numbers binary, shard int")
+
+
+def _scan(blocks: DataFrame, scanner: Scanner) -> DataFrame:
+    shared = blocks.sparkSession.sparkContext.broadcast(scanner)
+
+    def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rows:
+            for block in zip(*batch.columns):
+                yield from shared.value.count(*(value.as_py() for value in block))
 
-    return texts.select("lang", "text").mapInArrow(run, COUNTS)
+    return blocks.select("lang", "words", "numbers").mapInArrow(run, COUNTS)
 
 
 def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int = MAX_WORDS, shards: int = SHARDS,
@@ -145,12 +144,10 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int =
     least ``min_count`` times in texts of its language.  The empty phrase, of size 0,
     stands for all words."""
     spark = docs.sparkSession
-    texts, done = RunTable(docs.where(F.length(text_col) > 0).select(
-        F.coalesce(lang_col, F.lit("und")).alias("lang"), F.col(text_col).alias("text"),
-        F.pmod(F.xxhash64(text_col), F.lit(shards)).cast("int").alias("shard")), "shards", partition_by="shard"), new_run_dir(spark, "phrases")
+    blocks, done = RunTable(_blocks(docs, shards, text_col, lang_col), "shards", partition_by="shard"), new_run_dir(spark, "phrases")
     reached, counting, step, last = np.full(1 << SLOT_BITS, NEVER, np.uint8), None, 0, -1
     while step < shards or step <= last + shards:
-        found = _scan(texts.df.where(F.col("shard") == step % shards), Scanner(reached, step, shards, max_words))
+        found = _scan(blocks.df.where(F.col("shard") == step % shards), Scanner(reached, step, shards, max_words))
         if counting:
             found = found.unionByName(counting.df.where(F.col("since") > step - shards))
         keys = [F.col(c) for c in ("lang", "phrase", "size", "since", "slot")]
@@ -165,7 +162,7 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int =
         reached[fresh] = step
         step, last = step + 1, step if len(fresh) else last
     counting.discard()
-    texts.discard()
+    blocks.discard()
     return spark.read.schema("lang string, phrase string, size int, n long").parquet(f"{done}/step=*")
 
 
