@@ -21,7 +21,8 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from zlib import crc32
+from functools import cached_property
+from zlib import compress, crc32, decompress
 
 import numpy as np
 import pyarrow as pa
@@ -61,8 +62,13 @@ class Scanner:
     the threshold."""
 
     def __init__(self, reached: np.ndarray, step: int, shards: int, max_words: int):
-        self.reached, self.step, self.shards, self.max_words = reached, step, shards, max_words
+        self.step, self.shards, self.max_words = step, shards, max_words
         self.shift = np.uint64(65 - len(reached).bit_length())
+        self._packed = compress(reached.tobytes(), 1)  # it travels to every worker in every step
+
+    @cached_property
+    def reached(self) -> np.ndarray:
+        return np.frombuffer(decompress(self._packed), np.uint8)
 
     def _since(self, slots: np.ndarray, since: np.ndarray) -> np.ndarray:
         """The step from which phrases count, by the places and steps of the shorter
