@@ -18,6 +18,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,7 @@ from adpanel.llm.words import WordArena, batches, ranges
 
 SPACE = "▁"  # how pieces write a blank
 NONE = np.iinfo(np.int32).max
+LONG_WORD = 1000  # characters
 _GROUPS = re.compile(r" +[^ \n]*|\n|[^ \n]+")
 
 
@@ -139,12 +141,45 @@ class PieceModel:
         seen = np.cumsum(risky) - risky  # risky joins before this one, in all words
         return at[seen == np.maximum.accumulate(np.where(first, seen, 0))]
 
+    @cached_property
+    def _joins(self) -> dict[int, tuple[int, int]]:
+        return dict(zip(self.pair_keys.tolist(), zip(self.pair_ranks.tolist(), self.pair_pieces.tolist())))
+
+    def _merge_long(self, word: str) -> np.ndarray:
+        """Symbols of one very long word.  Where every join brings up a better pair, as in
+        a run of blanks, rounds would join one pair at a time; a heap finds each at once."""
+        symbol = self.symbols[np.frombuffer(word.encode("utf-32-le"), "<u4")].tolist()
+        end, joins = len(symbol), self._joins
+        after, before, heap = list(range(1, end + 1)), list(range(-1, end - 1)), []
+
+        def propose(i: int) -> None:
+            if i >= 0 and after[i] < end and (join := joins.get(key := symbol[i] << 32 | symbol[after[i]])):
+                heappush(heap, (join[0], i, key, join[1]))
+
+        for i in range(end - 1):
+            propose(i)
+        while heap:
+            _, i, key, piece = heappop(heap)
+            j = after[i]
+            if j >= end or symbol[i] << 32 | symbol[j] != key:
+                continue  # one of the two has been joined since
+            symbol[i], symbol[j], after[i] = piece, -1, after[j]
+            if after[j] < end:
+                before[after[j]] = i
+            propose(i)
+            propose(before[i])
+        return np.array([s for s in symbol if s >= 0], np.int64)
+
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words, concatenated, and the number of ids of each."""
+        done: list[tuple[np.ndarray, np.ndarray]] = []
+        for i in [i for i, w in enumerate(words) if len(w) > LONG_WORD]:
+            merged = self._merge_long(words[i])
+            done.append((np.full(len(merged), i), merged))
+            words = [*words[:i], "", *words[i + 1 :]]
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         points = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
         symbol, word = self.symbols[points], np.repeat(np.arange(len(words)), lengths)
-        done: list[tuple[np.ndarray, np.ndarray]] = []
         rank, piece = np.full(len(symbol), NONE, np.int32), np.zeros(len(symbol), np.int64)
         if len(symbol) > 1:
             rank[:-1], piece[:-1] = self.pairs(symbol[:-1], symbol[1:])

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpanel.llm import collocations, jaccard_join, line_dedup, main_text, merkle, personal_data, phrase_index, piece_counts, pieces, quality, token_files, toxicity
+from adpanel.llm import collocations, jaccard_join, line_dedup, main_text, merkle, personal_data, phrase_index, piece_counts, pieces, quality, token_alignment, token_files, toxicity
 from adpanel.llm.labels import id_remainder
 from adpanel.session import new_run_dir
 
@@ -141,3 +141,13 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The strongest collocations of each language."""
     return collocations.collocations(read(spark, data_dir, "documents").select("lang", "text"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the byte-level and the piece tokens of every document line up."""
+    paths = vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model")
+    aligned = token_alignment.align(read(spark, data_dir, "documents").select("doc_id", "text"), *paths)
+    digest = F.when(F.col("groups") == "", "").otherwise(sha256(F.col("groups")))
+    aligned = aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", digest.alias("groups_sha256"), "links")
+    return token_alignment.with_pair_counts(aligned, *paths).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -13,7 +13,8 @@ MODEL, WORDS = "piece_bpe_32k.model", "word_bpe_49k.json"
 
 def _texts():
     rng = random.Random(3)
-    return ["", " ", "\n", "▁ a", "a\0b  c", "日本🙂", "<s></s><0x0A>", "=" * 99, "thing" * 200] + [
+    return ["", " ", "\n", "▁ a", "a\0b  c", "日本🙂", "<s></s><0x0A>", "=" * 99, "thing" * 200, " " * 20_001 + "a",
+            "".join(rng.choices("thenig=", k=5000)), "é日" * 900] + [
         "".join(rng.choices(a, k=rng.randint(1, 60))) for a in ("hteing ", "abcdethin gs.,\n▁éñ日=-01") for _ in range(2000)]
 
 
