@@ -480,9 +480,8 @@ stored_rows AS (
   GROUP BY i.name, i.address, i.city, i.state
 ),
 identity_counts AS (
-  SELECT c.name, c.address, c.city, c.state, c.code_count, coalesce(r.row_count, 0) AS row_count,
-         coalesce(r.release_count, 0) AS release_count
-  FROM per_identity c LEFT JOIN stored_rows r
+  SELECT r.name, r.address, r.city, r.state, coalesce(c.code_count, 0) AS code_count, r.row_count, r.release_count
+  FROM stored_rows r LEFT JOIN per_identity c
     ON c.name IS NOT DISTINCT FROM r.name AND c.address IS NOT DISTINCT FROM r.address
    AND c.city IS NOT DISTINCT FROM r.city AND c.state IS NOT DISTINCT FROM r.state
 )"""

@@ -130,13 +130,8 @@ def _identity_counts(p: Panel) -> DataFrame:
     rows = titled.groupBy(*resolve.IDENTITY).agg(
         F.sum("n").alias("row_count"), F.count_distinct("pull_date").alias("release_count")
     )
-    # One row per identity the crosswalk holds: an identity whose every row
-    # a deny rule removed has no crosswalk row and is left out.
     codes = p.crosswalk.groupBy(*resolve.IDENTITY).agg(F.count_distinct("detloc").alias("code_count"))
-    out = resolve.join_null_safe(codes, rows, resolve.IDENTITY, "left")
-    return out.withColumns(
-        {"row_count": F.coalesce("row_count", F.lit(0)), "release_count": F.coalesce("release_count", F.lit(0))}
-    )
+    return resolve.join_null_safe(rows, codes, resolve.IDENTITY, "left").withColumn("code_count", F.coalesce("code_count", F.lit(0)))
 
 
 def identity_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,6 +32,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.getFileStatus(p).isDirectory())
 
 
+def child_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders right under ``path``."""
+    fs, p = _fs(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+
+
 def files_signature(spark: SparkSession, path: str) -> tuple[int, int, int]:
     """Number, total size and latest modification time of the files at ``path``;
     zeros when there is nothing."""

@@ -5,7 +5,10 @@ import os
 
 from adpanel.schema import SCHEMAS
 from adpanel.streaming.merge import merge_releases
+from adpanel.plans.panel import Panel
+from adpanel.sources.parts import DatedTables
 from adpanel.streaming.refresh import ReleaseStore, read_snapshots, refresh_store
+from adpanel.streaming.series import ESTIMATES, publish_series, update_published_series
 
 DDL = SCHEMAS["facility_reports"]
 D = dt.date(2025, 11, 24)
@@ -116,3 +119,53 @@ def test_store_does_not_depend_on_batches_or_table_shape(spark, scratch):
     refresh_store(spark, os.path.join(scratch, "together", "sheet_rows.parquet", part), listing, stored, store)
     results.append(sorted((r.source_file, r.level_a) for r in read_snapshots(spark, store).collect()))
     assert results == [[("w1.xlsx", 1.0), ("w2.xlsx", 2.0)]] * 4
+
+
+def test_store_follows_changes_of_the_history(spark, scratch):
+    arrivals, store = os.path.join(scratch, "arrived"), ReleaseStore(os.path.join(scratch, "store"))
+    spark.createDataFrame(_workbook("w1.xlsx", "11/24/2025", "5"), SCHEMAS["sheet_rows"]).write.parquet(arrivals)
+    listing = spark.createDataFrame([("w1.xlsx", T1, 1, ["Facilities FY26"])], SCHEMAS["release_files"])
+    other, third = D - dt.timedelta(days=14), D - dt.timedelta(days=28)
+    a, b, c = _line("old.xlsx", 1, "B JAIL", "X", T0, 1.0), _line("o.xlsx", 1, "A JAIL", "X", T0, 2.0, other), _line("n.xlsx", 1, "C", "X", T0, 3.0, None)
+    histories = {
+        "first": [a, b, c], "unchanged": [b, c, a], "removed": [c],
+        "changed": [a[:-14] + (7.0,) + a[-13:], b, c, _line("late.xlsx", 1, "D", "X", T0, 4.0, third)],
+    }
+    parts = {}
+    for name, lines in histories.items():
+        refresh_store(spark, arrivals, listing, _frame(spark, lines), store)
+        want = sorted([("w1.xlsx", 5.0)] + [(x[0], x[12]) for x in lines])
+        assert sorted((r.source_file, r.level_a) for r in read_snapshots(spark, store).collect()) == want, name
+        parts[name] = DatedTables(spark, store.path("snapshots")).current().parts
+    assert parts["first"] == parts["unchanged"]
+    assert set(parts["changed"]) == {("lines", d) for d in (None, D, other, third)}
+    assert set(parts["removed"]) == {("lines", None), ("lines", D)}
+
+
+def test_updated_series_equal_a_full_rebuild(spark, data_root, scratch):
+    folder = f"{data_root}/sf0.001"
+    changes = update_published_series(spark, folder, ReleaseStore(os.path.join(scratch, "store"))).collect()
+    assert {r.change for r in changes} >= {"added", "changed"}
+    lines = read_snapshots(spark, ReleaseStore(os.path.join(scratch, "store")))
+    code = next(r.detloc for r in changes)
+    # Without one code's lines, then with all: only that code is estimated again, the rest is carried over.
+    part = Panel(spark, folder, lines=lines)
+    part.total_rows, part.sub_rows = (rows.where(f"detloc != '{code}'") for rows in (part.total_rows, part.sub_rows))
+    publish_series(part, scratch)
+    full = Panel(spark, folder, lines=lines)
+    edition = publish_series(full, scratch)
+    for source, estimates in ESTIMATES.items():
+        for name, estimate in estimates.items():
+            want = estimate(getattr(full, source))
+            got = edition.read(name, want.schema)
+            assert want.count() == got.count() > 0
+            assert want.exceptAll(got).count() == got.exceptAll(want).count() == 0
+    assert publish_series(Panel(spark, folder, lines=lines), scratch).parts == edition.parts
+
+
+def test_every_identity_is_counted(spark, data_root):
+    from adpanel.plans import series_queries
+
+    for folder in (f"{data_root}/sf0.001", f"{data_root}/odd"):
+        counts = series_queries.identity_counts(spark, folder).agg({"row_count": "sum"}).first()[0]
+        assert counts == spark.read.parquet(f"{folder}/facility_reports.parquet").count()
