@@ -8,7 +8,7 @@ from adpanel.streaming.merge import merge_releases
 from adpanel.plans.panel import Panel
 from adpanel.sources.parts import DatedTables
 from adpanel.streaming.refresh import ReleaseStore, read_snapshots, refresh_store
-from adpanel.streaming.series import ESTIMATES, publish_series, update_published_series
+from adpanel.streaming.series import ESTIMATES, publish_series, series_changes
 
 DDL = SCHEMAS["facility_reports"]
 D = dt.date(2025, 11, 24)
@@ -144,23 +144,23 @@ def test_store_follows_changes_of_the_history(spark, scratch):
 
 def test_updated_series_equal_a_full_rebuild(spark, data_root, scratch):
     folder = f"{data_root}/sf0.001"
-    changes = update_published_series(spark, folder, ReleaseStore(os.path.join(scratch, "store"))).collect()
-    assert {r.change for r in changes} >= {"added", "changed"}
-    lines = read_snapshots(spark, ReleaseStore(os.path.join(scratch, "store")))
-    code = next(r.detloc for r in changes)
-    # Without one code's lines, then with all: only that code is estimated again, the rest is carried over.
-    part = Panel(spark, folder, lines=lines)
-    part.total_rows, part.sub_rows = (rows.where(f"detloc != '{code}'") for rows in (part.total_rows, part.sub_rows))
-    publish_series(part, scratch)
+    lines = spark.read.schema(DDL).parquet(f"{folder}/facility_reports.parquet").where("pull_date > '2025-10-01'")
     full = Panel(spark, folder, lines=lines)
-    edition = publish_series(full, scratch)
+    code = full.total_rows.agg({"detloc": "min"}).first()[0]
+    # Without the newest lines of one code, then with them: the other codes are carried over.
+    part = Panel(spark, folder, lines=lines)
+    newest = f"detloc = '{code}' and pull_date > '2025-11-15'"
+    part.total_rows, part.sub_rows = (rows.where(f"not ({newest})") for rows in (full.total_rows, full.sub_rows))
+    before, edition = publish_series(part, scratch), publish_series(full, scratch)
     for source, estimates in ESTIMATES.items():
         for name, estimate in estimates.items():
             want = estimate(getattr(full, source))
             got = edition.read(name, want.schema)
-            assert want.count() == got.count() > 0
-            assert want.exceptAll(got).count() == got.exceptAll(want).count() == 0
-    assert publish_series(Panel(spark, folder, lines=lines), scratch).parts == edition.parts
+            assert want.exceptAll(got).union(got.exceptAll(want)).count() == 0 < got.count()
+    changes = series_changes(part.total, full.total).collect()
+    assert {r.detloc for r in changes} == {code} and {r.change for r in changes} == {"added", "changed"}
+    assert {d for (_, d), path in edition.parts.items() if path not in before.parts.values()} >= {r.pull_date for r in changes}
+    assert publish_series(full, scratch).parts == edition.parts
 
 
 def test_every_identity_is_counted(spark, data_root):
