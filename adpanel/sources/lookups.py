@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpanel.schema import SCHEMAS
+from adpanel.session import stored_once
 
 #: Header of each column, by lookup table.
 HEADERS = {
@@ -31,7 +32,8 @@ def read_csv(spark: SparkSession, path: str, table: str) -> tuple[DataFrame, Dat
     if missing := set(known.values()) - set(found):
         raise ValueError(f"{path} lacks columns: {sorted(missing)}")
     schema = ", ".join(f"{c} {types[c]}" if c else f"`other {i}` string" for i, c in enumerate(found))
-    rows = reader.options(mode="PERMISSIVE", columnNameOfCorruptRecord="__record").schema(f"{schema}, __record string").csv(path)
+    # Stored, since a plan that reads only some columns would overlook what is wrong with the others.
+    rows = stored_once(reader.options(mode="PERMISSIVE", columnNameOfCorruptRecord="__record").schema(f"{schema}, __record string").csv(path), f"csv-{table}")
     texts = {c: F.when(F.col(c) != "", F.col(c)) for c in types if types[c] == "string"}
     good = rows.where("__record is null").withColumns(texts).select(*types)
     return good, rows.where("__record is not null").select(F.col("__record").alias("record"))

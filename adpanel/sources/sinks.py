@@ -38,6 +38,17 @@ def child_folders(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def empty_files(spark: SparkSession, path: str, suffix: str) -> list[str]:
+    """Names of the files without content under ``path``, which Spark's readers pass over."""
+    fs, p = _fs(spark, path)
+    files, found = fs.listFiles(p, True), []
+    while files.hasNext():
+        status = files.next()
+        if not status.getLen() and status.getPath().getName().endswith(suffix):
+            found.append(status.getPath().getName())
+    return found
+
+
 def files_signature(spark: SparkSession, path: str) -> tuple[int, int, int]:
     """Number, total size and latest modification time of the files at ``path``;
     zeros when there is nothing."""

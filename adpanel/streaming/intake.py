@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from adpanel.schema import INGESTED_DDL, SCHEMAS, conform
 from adpanel.session import new_run_dir, stored_once
 from adpanel.sources import workbooks, xlsx
+from adpanel.sources.sinks import empty_files
 from adpanel.sources.tables import table_path
 from adpanel.streaming.refresh import parquet_stream
 
@@ -51,10 +52,11 @@ def take_in(files: DataFrame, out_dir: str) -> None:
 def take_in_folder(spark: SparkSession, folder: str, out_dir: str, files_per_batch: int = 64) -> DataFrame:
     """Take in the ``.xlsx`` files of a folder, of any depth, and return what became of
     every file so far.  Drop files into the folder under their final name, by a rename."""
-    source = spark.readStream.format("binaryFile").option("pathGlobFilter", "*.xlsx").option("recursiveFileLookup", "true")
-    files = source.option("maxFilesPerTrigger", files_per_batch).load(folder)
+    source = spark.readStream.format("binaryFile").schema("path string, modificationTime timestamp, length long, content binary")
+    files = source.options(pathGlobFilter="*.xlsx", recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch).load(folder)
     take_in(files.select(F.url_decode(F.regexp_extract("path", "[^/]+$", 0)).alias("file_name"), "content"), out_dir)
-    return read_outcomes(spark, out_dir)
+    empty = [(name, "quarantined", "unreadable", None, 0) for name in empty_files(spark, folder, ".xlsx")]
+    return read_outcomes(spark, out_dir).unionByName(spark.createDataFrame(empty, OUTCOMES))
 
 
 def read_outcomes(spark: SparkSession, out_dir: str) -> DataFrame:
