@@ -32,8 +32,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, per_clas
     keep = F.lit(False)
     for one in chosen:
         keep |= one
-    return docs.join(F.broadcast(known.where(keep)), F.col(id_col) == F.col("labelled_id")).select(
-        F.col("labelled_id").alias("id"), F.col(text_col).alias("text"), "label")
+    texts = docs.select(F.col(id_col).alias("labelled_id"), F.col(text_col).alias("text"))  # other columns may have any name
+    return texts.join(F.broadcast(known.where(keep)), "labelled_id").select(F.col("labelled_id").alias("id"), "text", "label")
 
 
 def fit_logistic(x, y, rounds: int = 60, penalty: float = 1.0):

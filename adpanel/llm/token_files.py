@@ -27,6 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from adpanel.llm.words import WordArena, batches, ranges
 from adpanel.session import new_run_dir
@@ -196,16 +197,30 @@ class Codebook:
 
 def _tokenized(docs: DataFrame, tokenizer_path: str, id_col: str, text_col: str, end_id: int) -> DataFrame:
     """Ids of every text in ascending order of documents, stored: ``part`` and
-    ``start`` in it give the place of each document."""
+    ``start`` in it give the place of each document.  One row of each part holds the
+    ``counts`` of all its ids."""
     spark = docs.sparkSession
     with open(tokenizer_path, encoding="utf-8") as f:
         shared = spark.sparkContext.broadcast(WordTokenizer(f.read()))
     schema = T.StructType([
         T.StructField("part", T.IntegerType()), T.StructField("start", T.LongType()),
         T.StructField("id", docs.schema[id_col].dataType), T.StructField("n_tokens", T.IntegerType()),
-        T.StructField("tokens", T.BinaryType())])
+        T.StructField("tokens", T.BinaryType()),
+        T.StructField("counts", T.ArrayType(T.StructType().add("id", T.IntegerType()).add("count", T.LongType())))])
+    counts_type = to_arrow_schema(schema).field("counts").type
 
     def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, total = None, np.zeros(len(shared.value.ends), np.int64)
+        for columns, ids in encoded(rows):
+            if held:
+                yield pa.RecordBatch.from_arrays([*held, pa.nulls(len(held[0]), counts_type)], schema.names)
+            held, total = columns, total + np.bincount(ids, minlength=len(total))
+        if held:
+            ids = np.flatnonzero(total)
+            counts = [list(map(dict, ([("id", i), ("count", n)] for i, n in zip(ids.tolist(), total[ids].tolist()))))]
+            yield pa.RecordBatch.from_arrays([*held, pa.array(counts + [None] * (len(held[0]) - 1), counts_type)], schema.names)
+
+    def encoded(rows: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[pa.Array], np.ndarray]]:
         tokenizer, part, start = shared.value, TaskContext.get().partitionId(), 0
         for batch in rows:
             row = 0
@@ -219,9 +234,8 @@ def _tokenized(docs: DataFrame, tokenizer_path: str, id_col: str, text_col: str,
                 width = small.itemsize
                 tokens = pa.Array.from_buffers(pa.binary(), len(texts), [
                     None, pa.py_buffer(np.append(0, ends * width).astype(np.int32).tobytes()), pa.py_buffer(small.tobytes())])
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(np.full(len(texts), part, np.int32)), pa.array(start + ends - sizes),
-                    batch.column(0)[row : row + len(texts)], pa.array(sizes.astype(np.int32)), tokens], schema.names)
+                yield [pa.array(np.full(len(texts), part, np.int32)), pa.array(start + ends - sizes),
+                       batch.column(0)[row : row + len(texts)], pa.array(sizes.astype(np.int32)), tokens], ids
                 start, row = start + int(ends[-1]), row + len(texts)
 
     path = new_run_dir(spark, "tokens")
@@ -242,17 +256,8 @@ def write(docs: DataFrame, path: str, tokenizer_path: str, id_col: str = "doc_id
     spark = docs.sparkSession
     stored = _tokenized(docs, tokenizer_path, id_col, text_col, end_id)
 
-    def count(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(0, np.int64)
-        for batch in rows:
-            own = np.bincount(_ids_of(batch.column(1), batch.column(0).to_numpy()), minlength=len(total))
-            own[: len(total)] += total
-            total = own
-        ids = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(total[ids])], ["id", "count"])
-
     # One row per id of the vocabulary and one per part reach the driver.
-    counts = stored.select("n_tokens", "tokens").mapInArrow(count, "id long, count long").groupBy("id").agg(F.sum("count").alias("count")).toPandas()
+    counts = stored.where("counts is not null").select(F.inline("counts")).groupBy("id").agg(F.sum("count").alias("count")).toPandas()
     ids, lengths = counts["id"].to_numpy(np.int64), code_lengths(counts["count"].to_numpy(np.int64))
     parts = stored.groupBy("part").agg(F.sum("n_tokens").alias("n")).orderBy("part").collect()
     starts, at = {}, 0
@@ -284,7 +289,7 @@ def write(docs: DataFrame, path: str, tokenizer_path: str, id_col: str = "doc_id
                     pa.array([checkpoints.astype("<i8").tobytes()], pa.binary()), pa.array([payload], pa.binary())], schema.names)
                 row = until
 
-    stored.mapInArrow(encode, schema).write.option("compression", "none").parquet(f"{path}/blocks")
+    stored.drop("counts").mapInArrow(encode, schema).write.option("compression", "none").parquet(f"{path}/blocks")
 
 
 def read(spark: SparkSession, path: str, id_col: str = "doc_id") -> DataFrame:
