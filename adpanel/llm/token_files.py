@@ -256,8 +256,17 @@ def write(docs: DataFrame, path: str, tokenizer_path: str, id_col: str = "doc_id
     spark = docs.sparkSession
     stored = _tokenized(docs, tokenizer_path, id_col, text_col, end_id)
 
+    def add_up(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(0, np.int64)
+        for batch in rows:
+            ids, n = (c.to_numpy() for c in batch.column(0).flatten().flatten())
+            total = np.pad(total, (0, max(0, int(ids.max(initial=-1)) + 1 - len(total))))
+            np.add.at(total, ids, n)
+        ids = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(total[ids])], ["id", "count"])
+
     # One row per id of the vocabulary and one per part reach the driver.
-    counts = stored.where("counts is not null").select(F.inline("counts")).groupBy("id").agg(F.sum("count").alias("count")).toPandas()
+    counts = stored.where("counts is not null").select("counts").mapInArrow(add_up, "id long, count long").groupBy("id").agg(F.sum("count").alias("count")).toPandas()
     ids, lengths = counts["id"].to_numpy(np.int64), code_lengths(counts["count"].to_numpy(np.int64))
     parts = stored.groupBy("part").agg(F.sum("n_tokens").alias("n")).orderBy("part").collect()
     starts, at = {}, 0
