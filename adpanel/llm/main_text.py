@@ -7,7 +7,8 @@ largest sum of densities holds the article; its ancestors are taken in as long a
 they are at least as dense as the body and add text rather than links, so that a
 heading beside the text block is kept.  Other blocks of running text outside it, as
 on pages that divide an article among several containers, are kept too.  Parts that declare themselves as navigation, adverts, forms,
-comments and the like never count.
+comments and the like never count.  Where only part of a name says so, as in
+``social-science``, the density of the part decides.
 
 Defined results: a null, empty or text-free page gives an empty text.  Unclosed,
 misnested or cut-off markup is read as far as it goes.  Rows and all other columns
@@ -17,6 +18,7 @@ are kept.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from html.parser import HTMLParser
 from math import e, log
 
@@ -35,11 +37,14 @@ INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i i
 #: Elements whose text is never part of an article.
 DROPPED = set("head script style template noscript iframe object svg nav footer aside form button select textarea "
               "dialog menu audio video canvas".split())
-#: Names that authors give to parts around the article, alone or as first or last part of a compound name.
+#: Names that authors give to parts around the article, alone or in compounds with LAYOUT words and numbers.
 AROUND = set("ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent "
              "cookie cookies disclaimer discussion disqus footer gdpr masthead menu modal nav navbar navigation newsletter "
              "notice notices pagination popup promo promotion recommended related replies reply respond share sharing "
              "sidebar signup social sponsor sponsored subscribe subscription toolbar topbar widget widgets".split())
+LAYOUT = set("area aside bar block body bottom box btn button buttons center col column container content entry field form frame "
+             "group head header holder icons inner item items label left link links list main outer overlay panel placeholder post "
+             "right row section site slot small text thread title top unit wrap wrapper zone".split())
 ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "form", "dialog", "alert"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: Start tags that end an open element of the given kinds.
@@ -53,15 +58,18 @@ _CUT_TAG = re.compile(r"<[a-zA-Z/!][^<>]*\Z")  # a tag that the end of the page
 
 class _Tree(HTMLParser):
     """Flat tree: node i has ``tag[i]``, ``parent[i]`` and ``around[i]``,
-    with ``named[i]`` if its attributes say so;
+    with ``named[i]`` if its attributes say so and ``hinted[i]`` if part of a name does;
     ``parts`` holds (node, text) and (node, None) for block borders, in page
     order.  Children always follow their parent."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.tag, self.parent, self.around, self.named = ["#page"], [-1], [False], [False]
+        self.tag, self.parent, self.around, self.named, self.hinted = ["#page"], [-1], [False], [False], [False]
         self.parts: list[tuple[int, str | None]] = []
         self.open = [0]
+        # Where in ``open`` the elements of each name and those of SCOPES lie, so that no tag has to search for its partner.
+        self.depths: defaultdict[str, list[int]] = defaultdict(list)
+        self.scopes = [0]
 
     def handle_starttag(self, tag, attrs):
         if tag not in INLINE:
@@ -72,47 +80,91 @@ class _Tree(HTMLParser):
         node = len(self.tag)
         self.tag.append(tag)
         self.parent.append(self.open[-1])
-        self.named.append(_is_around(attrs))
-        self.around.append(tag in DROPPED or self.named[-1])
+        named, hinted = _is_around(attrs)
+        self.named.append(named)
+        self.hinted.append(hinted)
+        self.around.append(tag in DROPPED or named)
         if tag not in VOID:
+            self.depths[tag].append(len(self.open))
+            if tag in SCOPES:
+                self.scopes.append(len(self.open))
             self.open.append(node)
 
+    def _depth(self, tag) -> int:
+        """Where the innermost open element of this name lies, 0 if there is none."""
+        depths = self.depths.get(tag)
+        return depths[-1] if depths else 0
+
+    def _close_from(self, depth):
+        while len(self.open) > depth:
+            tag = self.tag[self.open.pop()]
+            self.depths[tag].pop()
+            if tag in SCOPES:
+                self.scopes.pop()
+
     def _end_implied(self, tag):
-        ends = CLOSES.get(tag, {"p"})
-        for depth in range(len(self.open) - 1, 0, -1):
-            name = self.tag[self.open[depth]]
-            if name in ends:
-                del self.open[depth:]
-                return
-            if name in SCOPES:
-                return
+        depth = max(map(self._depth, CLOSES.get(tag, {"p"})))
+        if depth and depth >= self.scopes[-1]:
+            self._close_from(depth)
 
     def handle_endtag(self, tag):
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.tag[self.open[depth]] == tag:
-                if tag not in INLINE:
-                    self.parts.append((self.open[depth], None))
-                del self.open[depth:]
-                return
-            if tag in INLINE and self.tag[self.open[depth]] in SCOPES:
-                return
+        depth = self._depth(tag)
+        if depth and (tag not in INLINE or depth > self.scopes[-1]):
+            if tag not in INLINE:
+                self.parts.append((self.open[depth], None))
+            self._close_from(depth)
 
     def handle_data(self, data):
         self.parts.append((self.open[-1], data))
 
 
-def _is_around(attrs) -> bool:
+def _is_around(attrs) -> tuple[bool, bool]:
+    """Whether attributes declare a part around the article, and whether a part of a name hints at it."""
+    hinted = False
     for name, value in attrs:
         if name == "hidden" or name == "aria-hidden" and value == "true" or name == "role" and value in ROLES:
-            return True
+            return True, False
         if name in ("class", "id") and value:
             for word in value.lower().split():
-                parts = re.split(r"[-_]+", word)
+                parts = re.split(r"[-_]+", word.strip("-_"))
                 if parts[0] in AROUND or parts[-1] in AROUND:
-                    return True
+                    if all(p in AROUND or p in LAYOUT or p.isdigit() for p in parts):
+                        return True, False
+                    hinted = True
         if name == "style" and value and "display:none" in value.replace(" ", "").lower():
-            return True
-    return False
+            return True, False
+    return False, hinted
+
+
+def _settle_doubtful(tree: _Tree, holds: list[bool]) -> None:
+    """Decide by their text which forms and hinted elements are parts around the article.
+
+    A form around most of the page's text is none; only its controls are left out.
+    Nor is a hinted element of running text, if it lies in the page's article."""
+    tag, parent = tree.tag, tree.parent
+    n = len(tag)
+    in_article, in_link = [False] * n, [False] * n
+    for i in range(1, n):
+        in_article[i] = in_article[parent[i]] or tag[i] in ("article", "main")
+        in_link[i] = in_link[parent[i]] or tag[i] == "a"
+    anywhere = not any(in_article)
+    chars, links, tags = [0] * n, [0] * n, [0] * n
+    for i, text in tree.parts:
+        size = len(text or "")
+        chars[i] += size
+        links[i] += size * in_link[i]
+    for i in range(n - 1, 0, -1):
+        if tag[i] == "form" or not tree.around[i]:
+            chars[parent[i]] += chars[i]
+            links[parent[i]] += links[i]
+            tags[parent[i]] += tags[i] + (tag[i] not in INLINE or tag[i] == "a")
+    for i in range(1, n):
+        if tag[i] == "form":
+            wraps = holds[i] or not tree.named[i] and 2 * chars[i] > chars[0]
+            tree.around[i] = tree.around[i] and not wraps
+        elif tree.hinted[i]:
+            dense = chars[i] * max(tags[0], 1) >= BLOCK_SHARE * chars[0] * max(tags[i], 1)
+            tree.around[i] |= not ((in_article[i] or anywhere) and dense and links[i] <= LINK_SHARE * chars[i])
 
 
 def extract(html: str | None) -> str:
@@ -129,17 +181,8 @@ def extract(html: str | None) -> str:
     holds = [t in ("article", "main", "h1") for t in tag]
     for i in range(n - 1, 0, -1):
         holds[parent[i]] |= holds[i]
-    # So is a form around most of the page's text; only its controls are left out.
-    if "form" in tag:
-        size = [0] * n
-        for i, text in tree.parts:
-            size[i] += len(text or "")
-        for i in range(n - 1, 0, -1):
-            if tag[i] == "form" or not tree.around[i]:
-                size[parent[i]] += size[i]
-        for i in range(n):
-            wraps = tag[i] == "form" and (holds[i] or not tree.named[i] and 2 * size[i] > size[0])
-            tree.around[i] = tree.around[i] and not wraps
+    if "form" in tag or any(tree.hinted):
+        _settle_doubtful(tree, holds)
     out = [False] * n
     in_article, in_link = [False] * n, [False] * n
     for i in range(1, n):

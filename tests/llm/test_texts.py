@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -21,7 +22,6 @@ def test_article_in_several_containers():
     assert [line.split()[0] for line in main_text.extract(page).split("\n")] == ["one", "two", "three", "four", "five", "six"]
 
 
-
 def test_page_inside_a_form():
     text = "<p>" + "A sentence to read. " * 9 + "</p>"
     for start, want in (("<h1>Title</h1>", "Title\n"), ("", "")):
@@ -29,6 +29,21 @@ def test_page_inside_a_form():
         assert main_text.extract(page) == want + ("A sentence to read. " * 9).strip()
 
 
+def test_names_that_only_resemble_those_of_surrounding_parts():
+    prose = "The study follows the same towns for ten years and reports what changed."
+    page = f"""<body><main><h1>Title</h1><p>{prose}</p><div class=social-science><p>{prose} Again.</p></div>
+      <p class=notice-period>{prose} Twice.</p><div class=comment-list><p>{prose} I disagree.</p></div>
+      <div class=share-this-story><a href=a>Post</a> <a href=b>Send</a></div></main>
+      <div class=ad-spring-sale><p>{prose} Buy now.</p></div></body>"""
+    assert main_text.extract(page) == "\n".join(["Title", prose, f"{prose} Again.", f"{prose} Twice."])
+
+
+def test_unclosed_tags_take_time_in_proportion():
+    for start, end in (("<span>", "</i>"), ("<i><div>" + "<span>", "</i>"), ("<span>", "<hr>"), ("<b>", "</p>")):
+        began = time.process_time()
+        assert main_text.extract("<body><p>Text" + start * 50_000 + end * 50_000) == "Text"
+        assert time.process_time() - began < 20  # minutes if every tag searched all open ones
+
 
 def test_odd_pages():
     assert [main_text.extract(p) for p in (None, "", "plain", "<p>a<br>b", "<p>x</p><a hre", "<script>1</script>")] == ["", "", "plain", "a b", "x", ""]
@@ -68,7 +83,6 @@ def test_account_numbers_before_other_capitals():
         assert found == [x for x in (german, german.replace(" ", ""), british) if x in text]
 
 
-
 def test_fingerprints_of_edited_and_following_texts(spark, odd_docs):
     texts = [f"Paragraph {i} speaks of item {i * 7}, then of {i * 13}.\nIt ends, for once, with {i}." for i in range(40)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
