@@ -113,9 +113,10 @@ class _Phrases:
         self.windows, first = np.unique(np.column_stack([np.concatenate(owner), np.concatenate(rows)]), axis=0, return_index=True)
         self.owner, self.windows = self.windows[:, 0], self.windows[:, 1:]
 
-    def search(self, terms: pa.Array, ends: np.ndarray, positions: np.ndarray, slop: int):
-        """(window, start, exact) of every occurrence in one block; ``start``
-        is a word position."""
+    def search(self, terms: pa.Array, ends: np.ndarray, positions: np.ndarray, doc_ends: np.ndarray, slop: int):
+        """(window, start, anchor, exact) of every occurrence in one block; ``start``
+        and ``anchor``, the place of the rarest term, are word positions.  All terms
+        lie in the document of the anchor."""
         at = pc.index_in(pa.array(self.terms, pa.binary()), value_set=terms).fill_null(-1).to_numpy()
         starts = np.where(at > 0, ends[at - 1], 0)
         counts = np.where(at >= 0, ends[at] - starts, 0)
@@ -131,12 +132,15 @@ class _Phrases:
         rarest = windows[np.arange(len(alive)), by_rarity[:, 0]]
         row = np.repeat(np.arange(len(alive)), counts[rarest])
         anchor = own[ranges(first[rarest], counts[rarest])]
+        slot = np.searchsorted(doc_ends, anchor, side="right")
+        low = np.maximum(anchor - slop, np.concatenate([[0], doc_ends])[slot])
+        high = np.minimum(anchor + slop, doc_ends[slot] - 1)
         for k in range(1, windows.shape[1]):  # within slop words of the rarest term
             term = windows[row, by_rarity[row, k]]
-            near = np.searchsorted(keys, np.where(term >= 0, term << 32 | np.maximum(anchor - slop, 0), 0))
-            found = keys[np.minimum(near, len(keys) - 1)] <= (term << 32 | anchor + slop)
+            near = np.searchsorted(keys, np.where(term >= 0, term << 32 | low, 0))
+            found = keys[np.minimum(near, len(keys) - 1)] <= (term << 32 | high)
             keep = (term < 0) | found & (near < len(keys))
-            row, anchor = row[keep], anchor[keep]
+            row, anchor, low, high = row[keep], anchor[keep], low[keep], high[keep]
         start = anchor - by_rarity[row, 0]
         exact = start >= 0
         for k in range(windows.shape[1]):
@@ -193,9 +197,9 @@ def find_matches(index: DataFrame, items: DataFrame, id_col: str = "item_id", te
 def _in_block(phrases: _Phrases, n_words, terms, ends, positions, window, slop):
     if not len(positions):
         return None
-    row, start, anchor, exact = phrases.search(terms, ends, positions, slop)
+    doc_ends = np.cumsum(n_words, dtype=np.int64)
+    row, start, anchor, exact = phrases.search(terms, ends, positions, doc_ends, slop)
     size = (phrases.windows >= 0).sum(axis=1)[row]
-    doc_ends = np.cumsum(n_words)
     slot = np.searchsorted(doc_ends, anchor, side="right")
     doc_start = doc_ends[slot] - n_words[slot]
     exact &= (start >= doc_start) & (start + size <= doc_ends[slot])

@@ -28,6 +28,32 @@ def test_phrases_at_their_positions(spark, odd_docs):
     assert phrase_index.contamination(docs, items.limit(0)).where(F.size("spans") > 0).count() == 0
 
 
+def test_phrases_equal_brute_force(spark):
+    few = VOCABULARY[:4]
+    texts = [RNG.choices(few, k=RNG.randint(0, 60)) for _ in range(120)]
+    wanted = [RNG.choices(few, k=RNG.randint(0, 9)) for _ in range(12)] + [texts[0][:7], texts[-1][-3:]]
+
+    def occurrences(text, item, window=5):
+        n = min(window, len(item))
+        windows = {tuple(item[i : i + n]) for i in range(len(item) - n + 1)} if n else set()
+        return {p for i in range(len(text) - n + 1) if tuple(text[i : i + n]) in windows for p in range(i, i + n)}
+
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string").coalesce(2)
+    items = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(wanted)], "item_id long, text string")
+    for r in phrase_index.contamination(docs, items, window=5).collect():
+        hits = [occurrences(texts[r.doc_id], item) for item in wanted]
+        assert {p for s in r.spans for p in range(s.start, s.end)} == set().union(*hits)
+        assert sorted(r["items"]) == [i for i, h in enumerate(hits) if h]
+
+
+def test_close_words_lie_in_one_document(spark):
+    item = _prose(10)
+    texts = [_prose(20) + item[:5], item[5:] + _prose(20), item[5:] + item[:5]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string").coalesce(1)
+    items = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    assert {r.doc_id: r.near_items for r in phrase_index.contamination(docs, items).collect()} == {0: [], 1: [], 2: [1]}
+
+
 @pytest.mark.parametrize("width,share,region", [(3, 90, 8_000_000), (5, 80, 8_000_000), (3, 90, 2000)])
 def test_components_equal_brute_force(spark, width, share, region):
     texts = [_prose(n) for n in (1, 2, 3, 40, 200, 900)]
