@@ -1,5 +1,6 @@
 """Page text, personal data and fingerprints."""
 
+import hashlib
 import random
 import re
 import time
@@ -86,14 +87,34 @@ def test_account_numbers_before_other_capitals():
 def test_fingerprints_of_edited_and_following_texts(spark, odd_docs):
     texts = [f"Paragraph {i} speaks of item {i * 7}, then of {i * 13}.\nIt ends, for once, with {i}." for i in range(40)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
-    rows = {r.doc_id: r for r in merkle.compare_with_next(docs).withColumn("edited", F.col("edited_sha256")).collect()}
-    for i, text in enumerate(texts):
-        tail, following = len(text) // 4, texts[(i + 1) % 40]
-        edited = text[: len(text) - tail] + following[:tail]
-        want = spark.range(1).select(F.sha2(F.lit(edited), 256)).first()[0] if i % 13 == 0 else rows[i].edited_sha256
-        assert rows[i].edited_sha256 == want
-        assert rows[i].near_edited > rows[i].near_next or i % 13
+    for r in merkle.compare_with_next(docs).collect():
+        text, tail = texts[r.doc_id], len(texts[r.doc_id]) // 4
+        edited = text[: len(text) - tail] + texts[(r.doc_id + 1) % 40][:tail]
+        assert r.edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
+        assert r.fingerprint != r.edited_fingerprint and r.near_next < r.near_edited < 1
     odd = merkle.compare_with_next(odd_docs).collect()
     assert len(odd) == odd_docs.count()
     assert len({r.fingerprint for r in odd if r.doc_id in (9, 10)}) == 1
     assert merkle.compare_with_next(odd_docs.limit(0)).count() == 0
+
+
+def test_fingerprints_lead_to_the_edit(spark):
+    rng = random.Random(3)
+    lines = [" ".join(rng.choices(["river", "stone", "cloud", "paper", "seven"], k=12)) + f" {i}." for i in range(60)]
+    edits = {"same": lines, "inserted": lines[:20] + ["A new line."] + lines[20:], "removed": lines[:30] + lines[31:],
+             "changed": lines[:40] + ["Another line."] + lines[41:], "blank": lines[:5] + [""] + lines[5:]}
+    rows = spark.createDataFrame([(k, "\n".join(lines), "\n".join(v)) for k, v in edits.items()], "edit string, old string, new string")
+    rows = rows.select("edit", merkle.fingerprint(F.col("old")).alias("a"), merkle.fingerprint(F.col("new")).alias("b"))
+    for r in rows.withColumn("found", merkle.changed_paragraphs(F.col("a"), F.col("b"))).collect():
+        old, new = (x.split("|")[1].split(",") for x in (r.a, r.b))
+        assert len(set(new) - set(old)) <= 2 < 8 < len(new)  # other sections stay as they are
+        starts = [sum(len(s) // 8 - 1 for s in new[:k]) for k in range(len(new))]
+        want = {"inserted": [20], "changed": [40], "blank": [5]}.get(r.edit, [])
+        assert [starts[f.section] + f.paragraph for f in r.found] == want
+        assert (r.a[:16] == r.b[:16]) == (r.edit == "same")
+
+
+def test_only_equal_texts_have_equal_fingerprints(spark):
+    texts = ["", "\n", "\n\n", " ", "a", "a ", " a", "a\n", "\na", "a b", "a\nb", "a, b", "a,b", "ab", "a  b", "A b", "\u00e9", "e\u0301"]
+    rows = spark.createDataFrame([(t,) for t in [*texts, *texts, None]], "text string")
+    assert rows.select(merkle.fingerprint(F.col("text"))).distinct().count() == len(texts)
