@@ -100,19 +100,18 @@ class WordTokenizer:
 
     def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         # A run of punctuation after a stem is a unit of its own; any other word is encoded by itself.
-        stems, others = [], []
-        for word in words:
-            stem = word.rstrip(_PUNCTUATION)
-            if stem.isalpha() and _is_latin(stem):
-                stems.append([stem])
-                others.append([word[len(stem):]] if len(stem) < len(word) else [])
-            else:
-                stems.append([])
-                others.append([word])
-        (a, a_sizes), (b, b_sizes) = self.stems.lookup(stems), self.others.lookup(others)
-        starts = np.column_stack([np.cumsum(a_sizes) - a_sizes, len(a) + np.cumsum(b_sizes) - b_sizes])
-        sizes = np.column_stack([a_sizes, b_sizes])
-        return np.concatenate([a, b])[ranges(starts.ravel(), sizes.ravel())], sizes.sum(axis=1)
+        stems = [word.rstrip(_PUNCTUATION) for word in words]
+        stems = [stem if stem.isalpha() and (stem.isascii() or _is_latin(stem)) else "" for stem in stems]
+        others = [word[len(stem):] for word, stem in zip(words, stems)]
+        sizes, parts, offset = np.zeros((len(words), 2), np.int64), [], 0
+        starts = np.zeros_like(sizes)
+        for k, (arena, own) in enumerate(((self.stems, stems), (self.others, others))):
+            there = np.flatnonzero(np.fromiter(map(len, own), np.int64, len(own)))
+            values, lengths = arena.each(filter(None, own), len(there))
+            sizes[there, k], starts[there, k] = lengths, offset + np.cumsum(lengths) - lengths
+            parts.append(values)
+            offset += len(values)
+        return np.concatenate(parts)[ranges(starts.ravel(), sizes.ravel())], sizes.sum(axis=1)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, concatenated, and the number of ids of each."""

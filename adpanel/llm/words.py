@@ -7,7 +7,7 @@ up.  The cache is bounded: it starts afresh once it holds ``limit`` words.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from itertools import chain
 
 import numpy as np
@@ -63,12 +63,18 @@ class WordArena:
     def lookup(self, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
         """The values of all words of all texts, concatenated, and the number
         of values of each text."""
+        sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+        values, lengths = self.each(chain.from_iterable(texts), int(sizes.sum()))
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        text_ends = np.cumsum(sizes)
+        return values, ends[text_ends] - ends[text_ends - sizes]
+
+    def each(self, words: Iterable[str], n: int) -> tuple[np.ndarray, np.ndarray]:
+        """The values of ``n`` words, concatenated, and the number of values of each word."""
         if len(self._index) > self._limit:
             self._clear()
         index = self._index
-        number = index.__getitem__
-        sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-        found = np.fromiter(map(number, chain.from_iterable(texts)), np.int64, int(sizes.sum()))
+        found = np.fromiter(map(index.__getitem__, words), np.int64, n)
         if index.fresh:
             values, lengths = self._encode(index.fresh)
             first, size = len(index) - len(index.fresh), len(index)
@@ -80,9 +86,7 @@ class WordArena:
             self._used += len(values)
             index.fresh = []
         lengths = self._lengths[found]
-        ends = np.concatenate([[0], np.cumsum(lengths)])
-        text_ends = np.cumsum(sizes)
-        return self._values[ranges(self._starts[found], lengths)], ends[text_ends] - ends[text_ends - sizes]
+        return self._values[ranges(self._starts[found], lengths)], lengths
 
 
 def batches(texts: list[str | None], max_chars: int = 4_000_000):
