@@ -54,7 +54,7 @@ def take_in_folder(spark: SparkSession, folder: str, out_dir: str, files_per_bat
     every file so far.  Drop files into the folder under their final name, by a rename."""
     source = spark.readStream.format("binaryFile").schema("path string, modificationTime timestamp, length long, content binary")
     files = source.options(pathGlobFilter="*.xlsx", recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch).load(folder)
-    take_in(files.select(F.url_decode(F.regexp_extract("path", "[^/]+$", 0)).alias("file_name"), "content"), out_dir)
+    take_in(files.select(F.regexp_extract("path", "[^/]+$", 0).alias("file_name"), "content"), out_dir)
     empty = [(name, "quarantined", "unreadable", None, 0) for name in empty_files(spark, folder, ".xlsx")]
     return read_outcomes(spark, out_dir).unionByName(spark.createDataFrame(empty, OUTCOMES))
 

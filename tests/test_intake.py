@@ -5,6 +5,8 @@ import os
 from test_workbooks import CELLS, DAY, STRINGS, workbook
 
 from adpanel.plans.index_chain import chain_index_runs, read_index
+from adpanel.sources import workbooks
+from adpanel.sources.folders import list_folder, missing_reports
 from adpanel.sources.lookups import read_csv
 from adpanel.streaming.intake import read_lines, take_in_folder
 
@@ -18,16 +20,16 @@ def test_files_of_a_folder_are_taken_in_once(spark, scratch):
             f.write(content)
 
     good = workbook(CELLS, STRINGS)
-    drop("2025/a b.xlsx", good)
+    drop("2025/a b+5%.xlsx", good)
     drop("cut.xlsx", good[:-40])
     drop("notes.txt", b"no workbook")
     assert take_in_folder(spark, folder, out, 1).count() == 2
     drop("empty.xlsx", b"")
     drop("bare.xlsx", workbook(CELLS[: CELLS.rindex("<row>")], STRINGS))
     found = {r.file_name: tuple(r)[1:] for r in take_in_folder(spark, folder, out).collect()}
-    assert found == {"a b.xlsx": ("stored", None, DAY, 1), "cut.xlsx": ("quarantined", "unreadable", None, 0),
+    assert found == {"a b+5%.xlsx": ("stored", None, DAY, 1), "cut.xlsx": ("quarantined", "unreadable", None, 0),
                      "empty.xlsx": ("quarantined", "unreadable", None, 0), "bare.xlsx": ("quarantined", "no_data_rows", None, 0)}
-    assert [(r.file_name, r.pull_date, r.name) for r in read_lines(spark, out).collect()] == [("a b.xlsx", DAY, "Oak Jail!")]
+    assert [(r.file_name, r.pull_date, r.name) for r in read_lines(spark, out).collect()] == [("a b+5%.xlsx", DAY, "Oak Jail!")]
 
 
 def test_csv_keeps_texts_and_sets_bad_records_aside(spark, scratch):
@@ -56,3 +58,19 @@ def test_each_index_builds_on_the_one_before(spark, data_root, scratch):
         before = run
     assert {r.detloc for r in read_index(spark, scratch).collect()} == before.keys()
     assert chain_index_runs(spark, f"{data_root}/sf0.001", scratch).count() == 0  # nothing newer than the last run
+
+
+def test_newest_file_and_missing_reports_of_a_folder(spark, scratch):
+    folder = os.path.join(scratch, "files")
+    os.makedirs(os.path.join(folder, "2025"))
+    files = {"old.xlsx": 1, "2025/new 50%+1.xlsx": 3, "draft.xlsx": 4, "OAK_JAIL.html": 5, "EAST-WEST_ANNEX.html": 6, "ELM.html": 7}
+    for name, day in files.items():
+        path = os.path.join(folder, name)
+        with open(path, "w") as f:
+            f.write("" if name == "ELM.html" else "text")
+        os.utime(path, (day * 86400, day * 86400))
+    listing = list_folder(spark, folder)
+    assert {r.file_name: r.n_bytes for r in listing.collect()} == {os.path.basename(n): 4 for n in files if n != "ELM.html"}
+    assert workbooks.latest_file(listing).first().file_name == "new 50%+1.xlsx"
+    reports = spark.createDataFrame([("A", "Oak Jail"), ("B", "East/West Annex"), ("C", "Elm"), ("D", None)], "detloc string, name string")
+    assert sorted(r.detloc for r in missing_reports(reports, list_folder(spark, folder, "*.html")).collect()) == ["C", "D"]
