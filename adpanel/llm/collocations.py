@@ -9,8 +9,9 @@ and its count is exact.  Phrases of all lengths thus count side by side, and the
 end when no phrase is left to count.
 
 Tasks learn which phrases have reached the threshold from a table of fixed size, indexed
-by a hash.  Two phrases may share a place in it; then longer phrases start early and a few
-more are counted, but no count changes.
+by a hash.  Two phrases may share a place in it; then longer phrases may start early and a
+few more are counted, but no count changes: a phrase never starts before the phrases that
+it consists of have started.
 
 Defined results: words are what blanks and tabs separate, within pieces that punctuation
 and line breaks end; A-Z counts as a-z; a null or empty text has no words; a null
@@ -72,8 +73,9 @@ class Scanner:
 
     def _since(self, slots: np.ndarray, since: np.ndarray) -> np.ndarray:
         """The step from which phrases count, by the places and steps of the shorter
-        phrases that start at each word."""
-        reached = np.where(since < NEVER, self.reached[slots], NEVER)
+        phrases that start at each word.  Another phrase may have filled a place before its
+        own phrase counted at all, which must not date the longer phrase back."""
+        reached = np.where(since < NEVER, np.maximum(self.reached[slots], since), NEVER)
         later = np.maximum(reached[:-1], reached[1:]).astype(np.int32)
         return later + (later < NEVER)
 
@@ -163,10 +165,11 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int =
         counting, frequent = counted, counted.df.where(F.col("n") >= min_count)
         frequent.where(F.col("since") == step - shards + 1).select("lang", "phrase", "size", "n").write.parquet(f"{done}/step={step}")
         # At most one number for each place of the table reaches the driver.
-        slots = frequent.where(F.col("size").between(1, max_words - 1)).select("slot").distinct().toArrow().column(0).to_numpy()
-        fresh = slots[reached[slots] == NEVER]
-        reached[fresh] = step
-        step, last = step + 1, step if len(fresh) else last
+        found = frequent.where(F.col("size").between(1, max_words - 1)).groupBy("slot").agg(F.max("since")).toArrow()
+        slots, since = (column.to_numpy() for column in found.columns)
+        reached[slots[reached[slots] == NEVER]] = step
+        # The last step after which longer phrases start.
+        step, last = step + 1, max(last, int(np.maximum(reached[slots], since).max(initial=-1)))
     counting.discard()
     blocks.discard()
     return spark.read.schema("lang string, phrase string, size int, n long").parquet(f"{done}/step=*")

@@ -63,5 +63,14 @@ def test_counts_do_not_change_when_phrases_share_places(spark, monkeypatch):
     assert found == {p: n for p, n in want.items() if n >= 12}
 
 
+def test_late_phrases_count_in_full_when_early_ones_hold_their_places(spark, monkeypatch):
+    monkeypatch.setattr(collocations, "SLOT_BITS", 10)
+    early, late = [f"early{i}" for i in range(400)], [f"a{i} b{i} c{i} d{i}" for i in range(60)]
+    shard = [("en", text) for text in early * 30 + late * 12]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(shard * 3, 3), "lang string, text string")
+    found = {r.phrase: r.n for r in collocations.phrase_counts(docs, 30).where("size > 1").collect()}
+    assert found == {" ".join(p): 36 for text in late for p in _phrases(text) if len(p) > 1}
+
+
 def test_no_documents(spark):
     assert collocations.collocations(spark.createDataFrame([], "lang string, text string")).collect() == []
