@@ -34,13 +34,15 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from adpanel.llm.pieces import PieceModel, split_words
-from adpanel.llm.words import batches
+from adpanel.llm.words import WordArena, batches
 from adpanel.session import stored_once
 
 #: How byte-level vocabularies of this kind cut a text before they merge bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: The counts of so many pairs are sent to every worker (17 bytes each); more are joined by a shuffle.
 BROADCAST_PAIRS = 8_000_000
+#: Characters aligned at a time, and words that a worker remembers: with two vocabularies loaded, its memory is short.
+BATCH_CHARS, KNOWN_WORDS = 250_000, 150_000
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -101,6 +103,10 @@ class Aligner:
         """Each id in decimal, followed by each separator."""
         return pa.array([f"{i}{end}" for i in range(max(map(len, self.tokens))) for end in (",", "|", ";", "")])
 
+    @cached_property
+    def arena(self) -> WordArena:
+        return WordArena(self.pieces.encode_words, KNOWN_WORDS)
+
     @property
     def n_b(self) -> int:
         return self.pieces.n_pieces
@@ -114,7 +120,7 @@ class Aligner:
         """Ids and number of ids of each text, for a and b."""
         a = [self._byte_ids(t) if t else [] for t in texts]
         sides = [(np.concatenate([np.empty(0, np.uint32), *a]).astype(np.int64), np.fromiter(map(len, a), np.int64, len(a))),
-                 self.pieces.arena.lookup([split_words(t) for t in texts])]
+                 self.arena.lookup([split_words(t) for t in texts])]
         # Texts that a side does not give back lose their tokens on both.
         want, good = [(" " + t).encode() if t else b"" for t in texts], np.ones(len(texts), bool)
         for tokens, (ids, sizes) in zip(self.tokens, sides):
@@ -182,7 +188,7 @@ def align(docs: DataFrame, byte_path: str, piece_path: str, text_col: str = "tex
     def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
             row = 0
-            for texts in batches(batch.column(text_place).to_pylist(), 1_000_000):
+            for texts in batches(batch.column(text_place).to_pylist(), BATCH_CHARS):
                 found = shared.value.align(texts)
                 yield pa.RecordBatch.from_arrays(
                     [*(batch.column(i)[row : row + len(texts)] for i in places), *(found[c] for c in added.names)], arrow.names)
