@@ -135,3 +135,11 @@ def test_fiscal_day_matches_series(spark):
     days = {r.pull_date: r.fiscal_year_day for r in out.select("pull_date", "fiscal_year_day").collect()}
     assert days[D(2024, 10, 21)] == 21 and days[D(2024, 9, 2)] == 338
     assert out.select(fiscal_day(F.lit(D(2024, 9, 30)))).first()[0] == 366
+
+
+def test_first_row_of_each_date(spark):
+    days = [dt.date(2025, 1, 6), dt.date(2025, 1, 6), dt.date(2025, 1, 20)]
+    rows = spark.createDataFrame([("A", d, "f", i, 10.0) for i, d in enumerate(days)] + [("B", days[0], "f", 9, None)],
+                                 "detloc string, pull_date date, source_file string, row_idx int, adp double")
+    first = intervals.first_of_date(intervals.total_series(rows, diagnostics=True))
+    assert sorted(r.row_idx for r in first.collect()) == [0, 2, 9]
