@@ -3,10 +3,12 @@
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from adpanel.schema import SCHEMAS
 from adpanel.streaming.merge import merge_releases
 from adpanel.plans.panel import Panel
-from adpanel.sources.parts import DatedTables
+from adpanel.sources.parts import DatedTables, changed_keys, fingerprints
 from adpanel.streaming.refresh import ReleaseStore, read_snapshots, refresh_store
 from adpanel.streaming.series import ESTIMATES, publish_series, series_changes
 
@@ -163,6 +165,23 @@ def test_updated_series_equal_a_full_rebuild(spark, data_root, scratch):
     assert publish_series(full, scratch).parts == edition.parts
 
 
+def test_update_after_a_stopped_one_publishes_everything_anew(spark, data_root, scratch):
+    folder = f"{data_root}/sf0.001"
+    lines = spark.read.schema(DDL).parquet(f"{folder}/facility_reports.parquet").where("pull_date > '2025-11-01'")
+    panel = Panel(spark, folder, lines=lines)
+    want = ESTIMATES["total_rows"]["total"](panel.total_rows)
+    # A code that no line has any more, published by an update that stored no fingerprints.
+    gone = want.limit(1).withColumn("detloc", F.lit("GONE"))
+    DatedTables(spark, f"{scratch}/series").replace({"total": (gone, [r.pull_date for r in gone.collect()])})
+    got = publish_series(panel, scratch).read("total", want.schema)
+    assert want.exceptAll(got).union(got.exceptAll(want)).count() == 0 < got.count()
+
+
+def test_value_in_another_column_is_a_change(spark):
+    old, new = (fingerprints(spark.createDataFrame([(1, *v)], "k int, a double, b double"), "k") for v in ((None, 5.0), (5.0, None)))
+    assert [r.k for r in changed_keys(new, old, "k").collect()] == [1]
+
+
 def test_every_identity_is_counted(spark, data_root):
     from adpanel.plans import series_queries
 
