@@ -27,7 +27,6 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,6 +42,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 BROADCAST_PAIRS = 8_000_000
 #: Characters aligned at a time, and words that a worker remembers: with two vocabularies loaded, its memory is short.
 BATCH_CHARS, KNOWN_WORDS = 250_000, 150_000
+#: Bytes of links that are looked up at a time.
+BATCH_LINKS = 1_000_000
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -197,6 +198,16 @@ def align(docs: DataFrame, byte_path: str, piece_path: str, text_col: str = "tex
     return docs.mapInArrow(run, schema)
 
 
+def _runs(links: pa.Array, size: int = BATCH_LINKS) -> Iterator[slice]:
+    """Consecutive documents with about ``size`` bytes of links, so that working arrays stay
+    small whatever a batch holds."""
+    ends, row = np.cumsum(pc.binary_length(links).to_numpy(), dtype=np.int64), 0
+    while row < len(ends):
+        until = max(row + 1, int(np.searchsorted(ends, (ends[row - 1] if row else 0) + size, "right")))
+        yield slice(row, until)
+        row = until
+
+
 def _pairs(links: pa.Array, kind: str) -> np.ndarray:
     return np.frombuffer(b"".join(links.to_pylist()), kind).astype(np.int64)
 
@@ -209,17 +220,11 @@ def with_pair_counts(aligned: DataFrame, byte_path: str, piece_path: str, broadc
         vocabularies = Aligner(f.read(), PieceModel.load(piece_path))
     kind, n_b, spark = vocabularies.pair_type, vocabularies.n_b, aligned.sparkSession
 
-    def number(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row = TaskContext.get().partitionId() << 40
-        for batch in rows:
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.arange(row, row + batch.num_rows))], [*batch.schema.names, "__row"])
-            row += batch.num_rows
-
-    stored = stored_once(aligned.mapInArrow(number, T.StructType([*aligned.schema.fields, T.StructField("__row", T.LongType())])), "alignment")
+    stored = stored_once(aligned.withColumn("__row", F.monotonically_increasing_id()), "alignment")
 
     def count(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rows:
-            counts = pa.table({"pair": _pairs(batch.column(0), kind)}).group_by("pair", use_threads=False).aggregate([([], "count_all")])
+        for links in (batch.column(0)[run] for batch in rows for run in _runs(batch.column(0), 8 * BATCH_LINKS)):
+            counts = pa.table({"pair": _pairs(links, kind)}).group_by("pair", use_threads=False).aggregate([([], "count_all")])
             yield from counts.select(["pair", "count_all"]).rename_columns(["pair", "n"]).to_batches()
 
     counts = stored.select("links").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
@@ -229,7 +234,7 @@ def with_pair_counts(aligned: DataFrame, byte_path: str, piece_path: str, broadc
     others = [f for f in stored.schema if f.name not in ("links", "__row", "n_best", "count_sum")]
     if counts.count() > broadcast_pairs:
         def per_document(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in rows:
+            for batch in (batch.slice(run.start, run.stop - run.start) for batch in rows for run in _runs(batch.column(1))):
                 sizes = pc.binary_length(batch.column(1)).to_numpy() // np.dtype(kind).itemsize
                 table = pa.table({"__row": np.repeat(batch.column(0).to_numpy(), sizes), "pair": _pairs(batch.column(1), kind)})
                 yield from table.group_by(["__row", "pair"], use_threads=False).aggregate([([], "count_all")]).select(["__row", "pair", "count_all"]).to_batches()
@@ -243,14 +248,18 @@ def with_pair_counts(aligned: DataFrame, byte_path: str, piece_path: str, broadc
     table = counts.orderBy("pair").toArrow()
     known = spark.sparkContext.broadcast([table[c].to_numpy() for c in ("pair", "n", "best")])
 
-    def add(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sums(batches_in: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pair, n, best = known.value
-        for batch in rows:
-            links = batch.column(batch.num_columns - 1)
-            at = np.searchsorted(pair, _pairs(links, kind))
-            ends = np.append(0, np.cumsum(pc.binary_length(links).to_numpy(), dtype=np.int64) // np.dtype(kind).itemsize)
-            sums = (np.append(0, np.cumsum(values[at], dtype=np.int64)) for values in (best, n))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *(pa.array(np.diff(s[ends])) for s in sums)], [*names, "n_best", "count_sum"])
-
-    names = [f.name for f in others]
-    return stored.select(*names, "links").mapInArrow(add, T.StructType(others).add("n_best", "long").add("count_sum", "long"))
+        for batch in batches_in:
+            found = [[np.empty(0, np.int64)], [np.empty(0, np.int64)]]
+            for links in (batch[run] for run in _runs(batch)):
+                at = np.searchsorted(pair, _pairs(links, kind))
+                ends = np.append(0, np.cumsum(pc.binary_length(links).to_numpy(), dtype=np.int64) // np.dtype(kind).itemsize)
+                for column, values in zip(found, (best, n)):
+                    column.append(np.diff(np.append(0, np.cumsum(values[at], dtype=np.int64))[ends]))
+            yield pa.StructArray.from_arrays([pa.array(np.concatenate(column)) for column in found], ["n_best", "count_sum"])
+
+    # Only links go to Python workers; the other columns stay where they are.
+    sums.__annotations__ = {"batches_in": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    added = stored.withColumn("__sums", F.arrow_udf(sums, "n_best long, count_sum long")("links"))
+    return added.select(*(f.name for f in others), "__sums.n_best", "__sums.count_sum")

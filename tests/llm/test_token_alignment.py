@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from adpanel.llm import token_alignment
@@ -75,3 +76,11 @@ def test_millions_of_blanks(vocabulary):
         aligner = token_alignment.Aligner(f.read(), token_alignment.PieceModel.load(vocabulary(PATHS[1])))
     found = aligner.align([" " * 1_500_000 + "a"])
     assert found["n_a"][0].as_py() > 0 and found["n_groups"][0].as_py() > 0
+
+
+def test_links_are_looked_up_in_runs():
+    links = pa.array([b"x" * n for n in (4, 0, 40, 4, 4, 0, 4)])
+    runs = [links[run].to_pylist() for run in token_alignment._runs(links, 8)]
+    assert sum(runs, []) == links.to_pylist()
+    assert all(len(run) == 1 or sum(map(len, run)) <= 8 for run in runs)
+    assert not list(token_alignment._runs(links[:0]))
