@@ -42,7 +42,7 @@ SLOT_BITS = 24  # the table of reached phrases takes 16 MB
 NEVER = 255
 _PLAIN = bytes.maketrans(b"\t.,;:!?\x0b\x0c\r", b" " + b"\n" * 9)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-COUNTS = "lang string, phrase string, size int, since int, slot int, n long"
+COUNTS = "lang string, phrase string, size int, since int, n long"
 
 
 def to_block(texts: list[str]) -> tuple[bytes, bytes]:
@@ -56,6 +56,17 @@ def to_block(texts: list[str]) -> tuple[bytes, bytes]:
     return b"\n".join(list(places)[1:]), numbers[numbers != places[b""]].tobytes()
 
 
+def places(lang: str, phrases: list[str], shift: int) -> list[int]:
+    """The place of each phrase in the table of reached ones, as ``Scanner`` finds it."""
+    found, start, mix = [], crc32(lang.encode()), int(_MIX)
+    for phrase in phrases:
+        value = start
+        for word in phrase.encode().split(b" "):
+            value = (value + crc32(word)) * mix & 0xFFFFFFFFFFFFFFFF
+        found.append(value >> shift)
+    return found
+
+
 class Scanner:
     """Counts the phrases that are due in one step of the scans.
 
@@ -97,26 +108,25 @@ class Scanner:
         sums = np.fromiter(map(crc32, words), np.uint64, len(words))[numbers]
         hashes, since = (sums + np.uint64(crc32(lang.encode()))) * _MIX, np.where(numbers > 0, 0, NEVER)
         if self.step < self.shards:
-            yield self._rows(lang, [b""], 0, np.zeros(1), np.full(1, -1), np.array([np.count_nonzero(numbers)]))
+            yield self._rows(lang, [b""], 0, np.zeros(1), np.array([np.count_nonzero(numbers)]))
         for size in range(1, self.max_words + 1):
             slots = (hashes >> self.shift).astype(np.int64)
             due = np.flatnonzero((since <= self.step) & (since > self.step - self.shards))
             if len(due):
                 at, counts = self._distinct(numbers, due, size)
                 columns = (map(words.__getitem__, numbers[at + word].tolist()) for word in range(size))
-                yield self._rows(lang, list(map(b" ".join, zip(*columns))), size, since[at], slots[at], counts)
+                yield self._rows(lang, list(map(b" ".join, zip(*columns))), size, since[at], counts)
             since = self._since(slots, since)
             if not (since < NEVER).any():
                 return
             hashes = (hashes[:-1] + sums[size:]) * _MIX
 
     @staticmethod
-    def _rows(lang, phrases, size, since, slots, counts) -> pa.RecordBatch:
+    def _rows(lang, phrases, size, since, counts) -> pa.RecordBatch:
         n = len(phrases)
         return pa.RecordBatch.from_arrays([
             pa.array([lang] * n, pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(np.full(n, size, np.int32)),
-            pa.array(since.astype(np.int32)), pa.array(slots.astype(np.int32)), pa.array(counts.astype(np.int64))],
-            ["lang", "phrase", "size", "since", "slot", "n"])
+            pa.array(since.astype(np.int32)), pa.array(counts.astype(np.int64))], ["lang", "phrase", "size", "since", "n"])
 
 
 def _blocks(docs: DataFrame, shards: int, text_col: str, lang_col: str) -> DataFrame:
@@ -146,6 +156,19 @@ def _scan(blocks: DataFrame, scanner: Scanner) -> DataFrame:
     return blocks.select("lang", "words", "numbers").mapInArrow(run, COUNTS)
 
 
+def _reached_places(phrases: DataFrame, shift: int) -> DataFrame:
+    """``slot`` and ``since`` of phrases.  Few phrases are frequent, so places are worked out
+    for these rather than shuffled with all."""
+    def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rows:
+            for lang in batch.column(0).unique().to_pylist():
+                own = batch.filter(pc.equal(batch.column(0), lang))
+                slots = places(lang, own.column(1).to_pylist(), shift)
+                yield pa.RecordBatch.from_arrays([pa.array(slots, pa.int32()), own.column(2)], ["slot", "since"])
+
+    return phrases.select("lang", "phrase", "since").mapInArrow(run, "slot int, since int")
+
+
 def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int = MAX_WORDS, shards: int = SHARDS,
                   text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """``lang``, ``phrase``, ``size`` in words and ``n`` for each phrase that occurs at
@@ -155,17 +178,19 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int =
     blocks, done = RunTable(_blocks(docs, shards, text_col, lang_col), "shards", partition_by="shard"), new_run_dir(spark, "phrases")
     reached, counting, step, last = np.full(1 << SLOT_BITS, NEVER, np.uint8), None, 0, -1
     while step < shards or step <= last + shards:
-        found = _scan(blocks.df.where(F.col("shard") == step % shards), Scanner(reached, step, shards, max_words))
+        scanner = Scanner(reached, step, shards, max_words)
+        found = _scan(blocks.df.where(F.col("shard") == step % shards), scanner)
         if counting:
             found = found.unionByName(counting.df.where(F.col("since") > step - shards))
-        keys = [F.col(c) for c in ("lang", "phrase", "size", "since", "slot")]
+        keys = [F.col(c) for c in ("lang", "phrase", "size", "since")]
         counted = RunTable(found.groupBy(*keys).agg(F.sum("n").alias("n")), "phrase-counts")
         if counting:
             counting.discard()
         counting, frequent = counted, counted.df.where(F.col("n") >= min_count)
         frequent.where(F.col("since") == step - shards + 1).select("lang", "phrase", "size", "n").write.parquet(f"{done}/step={step}")
         # At most one number for each place of the table reaches the driver.
-        found = frequent.where(F.col("size").between(1, max_words - 1)).groupBy("slot").agg(F.max("since")).toArrow()
+        found = _reached_places(frequent.where(F.col("size").between(1, max_words - 1)), int(scanner.shift))
+        found = found.groupBy("slot").agg(F.max("since")).toArrow()
         slots, since = (column.to_numpy() for column in found.columns)
         reached[slots[reached[slots] == NEVER]] = step
         # The last step after which longer phrases start.

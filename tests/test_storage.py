@@ -1,10 +1,11 @@
 """Tables that a run stores for itself."""
 
+import os
 import time
 
 from pyspark.sql import functions as F
 
-from adpanel.session import stored_once
+from adpanel.session import RunTable, stored_once
 
 
 def test_stored_tables_leave_no_shuffle_files(spark):
@@ -19,3 +20,8 @@ def test_stored_tables_leave_no_shuffle_files(spark):
     while len(files() - before) > 1 and time.time() < stop:  # counting the rows leaves one
         time.sleep(0.2)
     assert len(files() - before) <= 1
+
+
+def test_stored_tables_are_packed(spark):
+    for df in (stored_once(spark.range(10), "test"), RunTable(spark.range(10), "test").df):
+        assert all(os.path.basename(f).endswith(".zstd.parquet") for f in df.inputFiles())
