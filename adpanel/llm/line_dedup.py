@@ -37,6 +37,8 @@ from adpanel.session import stored_once
 MIN_CHARS, MIN_DOCS = 20, 3
 BLANKS = b" \t\n\x0b\x0c\r"
 _HASH_BYTES = 16  # enough that no two different lines of any corpus share one
+# Most bytes of bitmaps that are broadcast, and about what a row takes besides its bitmap.
+MAX_BITMAPS, _ROW_BYTES = 64_000_000, 100
 
 
 def line_places(text: bytes, min_chars: int = MIN_CHARS) -> dict[bytes, list[int]]:
@@ -163,11 +165,17 @@ def keep_bitmaps(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                        min_chars: int = MIN_CHARS, min_docs: int = MIN_DOCS) -> DataFrame:
+                        min_chars: int = MIN_CHARS, min_docs: int = MIN_DOCS, max_bitmaps: int = MAX_BITMAPS) -> DataFrame:
     """Cut every text by its bitmap and add ``n_lines``, the number of lines before, and
-    ``n_dropped``.  Columns that have one of these names are replaced."""
-    bitmaps = stored_once(keep_bitmaps(docs, id_col, text_col, min_chars, min_docs), "keep-bitmaps").select(
+    ``n_dropped``.  Columns that have one of these names are replaced.
+
+    Bitmaps of up to ``max_bitmaps`` bytes are sent to the texts, which then stay where
+    they are; with more, both are shuffled once."""
+    stored = stored_once(keep_bitmaps(docs, id_col, text_col, min_chars, min_docs), "keep-bitmaps")
+    bitmaps = stored.select(
         F.col("id").alias("__id"), F.col("version").alias("__version"), F.col("n_dropped").alias("__dropped"), F.col("keep").alias("__keep"))
+    size = stored.agg(F.sum(F.length("keep") + _ROW_BYTES)).first()[0] or 0
+    bitmaps = F.broadcast(bitmaps) if size <= max_bitmaps else bitmaps
 
     def apply(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, bitmaps in batches:

@@ -57,6 +57,19 @@ def test_a_hot_line_is_settled_across_ranges():
         [(b"h", 0, 1)], [(b"h", 0, 49)], [(b"h", 0, 50), (b"i", 0, 2), (b"i", 1, 2)]]
 
 
+def test_texts_stay_in_place_while_bitmaps_are_small(spark):
+    docs = spark.createDataFrame([r for r in _rows() if r[0] is not None], "doc_id long, text string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        sent, shuffled = (line_dedup.drop_repeated_lines(docs, max_bitmaps=most) for most in (1_000_000, 1000))
+        plans = [df._jdf.queryExecution().executedPlan().toString() for df in (sent, shuffled)]
+        assert ["SortMergeJoin" in p for p in plans] == ["hashpartitioning" in p for p in plans] == [False, True]
+        assert sorted(map(tuple, sent.collect()), key=str) == sorted(map(tuple, shuffled.collect()), key=str)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert line_dedup.drop_repeated_lines(docs).collect() == []
